@@ -21,9 +21,11 @@ BOM = "\ufeff"  # byte-order mark as decoded from UTF-8
 
 
 def _field_regex(sep: str, quote: str) -> str:
+    # Applied to the line with one separator put in front, so every field match
+    # starts with a separator and is never empty.
     s = re.escape(sep)
     q = re.escape(quote)
-    return f"(?:^|{s})({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
+    return f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
 
 
 def split_delimited(line: Column, sep: str = ",", quote: str = '"', empty_as_null: bool = True) -> Column:
@@ -34,7 +36,7 @@ def split_delimited(line: Column, sep: str = ",", quote: str = '"', empty_as_nul
     ``empty_as_null`` an empty unquoted field is NULL while a quoted empty
     field stays ``''``.
     """
-    raw = F.regexp_extract_all(line, F.lit(_field_regex(sep, quote)), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_regex(sep, quote)), 1)
     q = F.lit(quote)
 
     def unquote(f: Column) -> Column:
@@ -96,11 +98,15 @@ def fold_name_text(value: str | None) -> str | None:
     return " ".join(stripped.upper().split())
 
 
-@pandas_udf("string")
-def fold_name(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_name_text`; Spark has no Unicode decomposition of its own."""
+def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(fold_name_text, na_action="ignore")
 
 
+def fold_name(c: Column) -> Column:
+    """:func:`fold_name_text` as an Arrow-batched pandas UDF; Spark has no Unicode
+    decomposition of its own."""
+    return pandas_udf(_fold_series, "string")(c)
+
+
 def first_names(cols: Sequence[str]) -> Column:
     return first_non_blank(*[F.col(c) for c in cols])

@@ -129,3 +129,170 @@ def encrypt_columns(spark: SparkSession, root: str, key: bytes | None = None) ->
     p5 = read_table(spark, root, "professional_v5").select("filepath", "row_in_file", "ssn")
     out = crypto.encrypt_columns(p5, ["ssn"], key or roster_key(spark), suffix="_enc")
     return out.select("filepath", "row_in_file", "ssn_enc")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+TIN_KEYS_SQL = """
+SELECT filepath, row_in_file, tin,
+       NULLIF(regexp_replace(regexp_replace(tin, '[^0-9]', '', 'g'), '^0+', ''), '') AS tin_key
+FROM professional_v5
+"""
+
+# Leftmost match of each birth-date format, then its parts read back out of the match.
+_DOB_PARTS = r"""
+WITH hits AS (
+    SELECT filepath, row_in_file, dob,
+        regexp_extract(dob, '([12][0-9]{3})(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])', 0) AS h1,
+        regexp_extract(dob, '(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/([12][0-9]{3})', 0) AS h2,
+        regexp_extract(dob, '([12][0-9]{3})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])', 0) AS h3,
+        regexp_extract(dob, '(0[1-9]|[12][0-9]|3[01])-(0[1-9]|1[0-2])-([12][0-9]{3})', 0) AS h4,
+        regexp_extract(dob, '([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})', 0) AS h5
+    FROM professional_v5
+), ymd AS (
+    SELECT filepath, row_in_file, dob, h1, h2, h3, h4, h5,
+        h1 AS c1,
+        substr(h2, 7, 4) || substr(h2, 1, 2) || substr(h2, 4, 2) AS c2,
+        replace(h3, '-', '') AS c3,
+        substr(h4, 7, 4) || substr(h4, 4, 2) || substr(h4, 1, 2) AS c4,
+        (CASE WHEN TRY_CAST(regexp_extract(h5, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 3) AS INTEGER) <= 30
+              THEN '20' ELSE '19' END)
+          || regexp_extract(h5, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 3)
+          || lpad(regexp_extract(h5, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 1), 2, '0')
+          || lpad(regexp_extract(h5, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 2), 2, '0') AS c5
+    FROM hits
+), std AS (
+    SELECT filepath, row_in_file, dob, COALESCE(
+        CASE WHEN h1 <> '' AND try_strptime(c1, '%Y%m%d') IS NOT NULL THEN c1 END,
+        CASE WHEN h2 <> '' AND try_strptime(c2, '%Y%m%d') IS NOT NULL THEN c2 END,
+        CASE WHEN h3 <> '' AND try_strptime(c3, '%Y%m%d') IS NOT NULL THEN c3 END,
+        CASE WHEN h4 <> '' AND try_strptime(c4, '%Y%m%d') IS NOT NULL THEN c4 END,
+        CASE WHEN h5 <> '' AND try_strptime(c5, '%Y%m%d') IS NOT NULL THEN c5 END) AS dob_std
+    FROM ymd
+)
+"""
+
+DOB_TEXT_SQL = _DOB_PARTS + "SELECT filepath, row_in_file, dob, dob_std FROM std"
+
+DOB_DATE_SQL = _DOB_PARTS + """
+SELECT filepath, row_in_file, dob, CAST(strptime(dob_std, '%Y%m%d') AS DATE) AS dob_date FROM std
+"""
+
+START_SHORT_YEAR_SQL = r"""
+WITH hits AS (
+    SELECT filepath, row_in_file, start_date,
+        regexp_extract(start_date, '([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})', 0) AS h
+    FROM professional_v6
+), parts AS (
+    SELECT filepath, row_in_file, start_date, h,
+        regexp_extract(h, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 1) AS m,
+        regexp_extract(h, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 2) AS d,
+        regexp_extract(h, '^([1-9]|1[0-2])/([1-9]|[12][0-9]|3[01])/([0-9]{2})$', 3) AS y
+    FROM hits
+), txt AS (
+    SELECT *, (CASE WHEN TRY_CAST(y AS INTEGER) <= 30 THEN '20' ELSE '19' END) || y || lpad(m, 2, '0')
+              || lpad(d, 2, '0') AS c
+    FROM parts
+)
+SELECT filepath, row_in_file, start_date,
+       CASE WHEN h <> '' AND try_strptime(c, '%Y%m%d') IS NOT NULL THEN c END AS start_std
+FROM txt
+"""
+
+DOB_MDY_VALID_SQL = r"""
+WITH p AS (
+    SELECT filepath, row_in_file, dob,
+        CAST(regexp_extract(dob, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 1) AS INTEGER) AS m,
+        CAST(regexp_extract(dob, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 2) AS INTEGER) AS d,
+        CAST(regexp_extract(dob, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3) AS INTEGER) AS y
+    FROM professional_v5
+    WHERE regexp_full_match(dob, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+)
+SELECT filepath, row_in_file, dob,
+    COALESCE(d >= 1 AND d <= CASE WHEN m IN (1, 3, 5, 7, 8, 10, 12) THEN 31
+                                  WHEN m IN (4, 6, 9, 11) THEN 30
+                                  WHEN m = 2 AND ((y % 4 = 0 AND y % 100 <> 0) OR y % 400 = 0) THEN 29
+                                  WHEN m = 2 THEN 28 END, false) AS is_valid
+FROM p
+"""
+
+START_DAY_SQL = r"""
+SELECT filepath, row_in_file, start_date,
+    CASE WHEN regexp_full_match(split_part(start_date, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(split_part(start_date, ' ', 1), '%Y-%m-%d') AS DATE) END AS start_day
+FROM professional_v5
+"""
+
+START_US_SQL = r"""
+SELECT filepath, row_in_file, start_date,
+    strftime(CASE WHEN regexp_full_match(split_part(start_date, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(split_part(start_date, ' ', 1), '%Y-%m-%d') AS DATE) END,
+             '%m/%d/%Y') AS start_us
+FROM professional_v5
+"""
+
+NPI_CHECK_SQL = """
+WITH c AS (
+    SELECT provider_npi AS npi, COUNT(*) AS row_count FROM professional_v5
+    WHERE provider_npi IS NOT NULL GROUP BY provider_npi
+), d AS (
+    SELECT npi, row_count, reverse('80840' || npi) AS r FROM c
+)
+SELECT npi,
+    COALESCE(regexp_full_match(npi, '[12][0-9]{9}') AND list_sum(list_transform(range(15), lambda i:
+        CASE WHEN i % 2 = 1 THEN
+            CASE WHEN 2 * TRY_CAST(substr(r, i + 1, 1) AS INTEGER) > 9 THEN 2 * TRY_CAST(substr(r, i + 1, 1) AS INTEGER) - 9
+                 ELSE 2 * TRY_CAST(substr(r, i + 1, 1) AS INTEGER) END
+        ELSE TRY_CAST(substr(r, i + 1, 1) AS INTEGER) END)) % 10 = 0, false) AS is_valid,
+    row_count
+FROM d
+"""
+
+V6_BLANKED_SQL = """
+SELECT COALESCE(COLUMNS(lambda c: c NOT IN ('hc', 'modtime', 'row_in_file')), ''), hc, modtime, row_in_file
+FROM professional_v6
+"""
+
+FACILITY_FOLDED_SQL = """
+SELECT filepath, row_in_file,
+    COALESCE(CASE WHEN TRIM(facility_address_line1) <> '' THEN facility_address_line1 END,
+             CASE WHEN TRIM(facility_address_line_1) <> '' THEN facility_address_line_1 END,
+             CASE WHEN TRIM(facility_address) <> '' THEN facility_address END,
+             CASE WHEN TRIM(facility_address1) <> '' THEN facility_address1 END) AS facility_address_line1,
+    COALESCE(CASE WHEN TRIM(facility_name_dba) <> '' THEN facility_name_dba END,
+             CASE WHEN TRIM(facility_name) <> '' THEN facility_name END) AS facility_name_dba,
+    COALESCE(CASE WHEN TRIM(organization_name) <> '' THEN organization_name END,
+             CASE WHEN TRIM(organization_name_legal_entity) <> '' THEN organization_name_legal_entity END)
+        AS organization_name,
+    COALESCE(CASE WHEN TRIM(mailing_address_line1) <> '' THEN mailing_address_line1 END,
+             CASE WHEN TRIM(mailing_address_1) <> '' THEN mailing_address_1 END) AS mailing_address_line1
+FROM facility_v5
+"""
+
+FACILITY_WITHOUT_JUNK_SQL = "SELECT * EXCLUDE (unnamed_56, unnamed_57) FROM facility_v5"
+
+V6_ON_V5_COLUMNS_SQL = """
+SELECT provider_npi, '' AS practice_npi, tin, first_name, middle_name, last_name, dob, ssn,
+       '' AS gender, '' AS degree, specialty, speciality, '' AS practice_name_dba,
+       practice_address_line1, practice_address_line2, practice_city, practice_state, practice_zip_code,
+       '' AS practice_telephone, '' AS claim_remit_name, '' AS claim_remit_address_line1,
+       '' AS claim_remit_city, '' AS claim_remit_state, '' AS claim_remit_zip_code,
+       start_date, end_date, accepting_new_patients, employed, hide_in_directory,
+       '' AS language_1, '' AS services_offered_text_or_url, '' AS unnamed_183,
+       filename, iops_trading_partner_id, iops_roster_type, iops_request_create_datetime,
+       filepath, hc, modtime, time_folder, master_profile, row_in_file, iops_roster_format
+FROM professional_v6
+"""
+
+BAD_IDENTIFIER_ROWS_SQL = r"""
+WITH r AS (
+    SELECT filepath, row_in_file, provider_npi, tin,
+        list_filter([
+            CASE WHEN provider_npi IS NULL OR TRIM(provider_npi) = '' THEN 'npi_missing' END,
+            CASE WHEN NOT (provider_npi IS NULL OR TRIM(provider_npi) = '')
+                      AND NOT regexp_full_match(TRIM(provider_npi), '[0-9]{10}') THEN 'npi_malformed' END,
+            CASE WHEN tin IS NULL OR TRIM(tin) = '' THEN 'tin_missing' END], lambda x: x IS NOT NULL) AS reasons
+    FROM professional_v5
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -155,3 +155,93 @@ def approx_top_npis(spark: SparkSession, root: str) -> DataFrame:
     """NPIs holding at least 1% of the v5 rows, with estimated row counts."""
     return heavy_hitters(read_table(spark, root, "professional_v5"), "provider_npi", 0.01,
                          value_name="npi", count_name="est_rows")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_STACKED = """
+WITH stacked AS (
+    SELECT 'professional_v5' AS layout, filepath, modtime, time_folder, master_profile, filename, row_in_file,
+           provider_npi AS npi FROM professional_v5
+    UNION ALL SELECT 'professional_v6', filepath, modtime, time_folder, master_profile, filename, row_in_file,
+           provider_npi FROM professional_v6
+    UNION ALL SELECT 'facility_v5', filepath, modtime, time_folder, master_profile, filename, row_in_file,
+           practice_npi FROM facility_v5
+    UNION ALL SELECT 'facility_v6', filepath, modtime, time_folder, master_profile, filename, row_in_file,
+           practice_npi FROM facility_v6
+)
+"""
+
+DEDUP_KEY_PROFILE_SQL = """
+WITH full_key AS (
+    SELECT provider_npi, practice_address_line1, master_profile, tin, COUNT(*) AS n
+    FROM professional_v5 GROUP BY ALL
+), short_key AS (
+    SELECT provider_npi, practice_address_line1, master_profile, COUNT(*) AS v, SUM(n) AS n
+    FROM full_key GROUP BY ALL
+)
+SELECT CAST(SUM(n) AS BIGINT) AS total_rows, CAST(SUM(v) AS BIGINT) AS keys_with_tin,
+       COUNT(*) AS keys_without_tin, CAST(SUM(v) - COUNT(*) AS BIGINT) AS surplus_tins,
+       COUNT_IF(v >= 2) AS conflicting_keys
+FROM short_key
+"""
+
+LATE_FILES_SQL = _STACKED + """
+, files AS (SELECT DISTINCT layout, filepath, time_folder, modtime FROM stacked)
+, late AS (
+    SELECT *, CAST(floor((modtime - epoch_ms(CAST(try_strptime(substr(time_folder, 1, 8), '%Y%m%d') AS TIMESTAMP)))
+                         / 86400000.0) AS INTEGER) AS lateness_days
+    FROM files
+)
+SELECT layout, filepath, time_folder, modtime, lateness_days FROM late WHERE lateness_days > 30
+"""
+
+PARTNER_DELIVERIES_SQL = _STACKED + """
+SELECT layout, master_profile, time_folder,
+       COUNT(DISTINCT filepath) AS file_count, COUNT(*) AS row_count,
+       COUNT(DISTINCT CASE WHEN TRIM(npi) <> '' THEN npi END) AS distinct_npis,
+       COUNT_IF(npi IS NULL OR TRIM(npi) = '') AS blank_npi_rows
+FROM stacked GROUP BY layout, master_profile, time_folder
+"""
+
+REPEATED_FILE_LOADS_SQL = _STACKED + """
+SELECT layout, filepath, modtime, COUNT(*) AS "rows", COUNT(DISTINCT row_in_file) AS distinct_rows
+FROM stacked GROUP BY layout, filepath, modtime
+HAVING COUNT(*) > COUNT(DISTINCT row_in_file)
+"""
+
+_LATEST_REQUESTS = """
+, requests AS (
+    SELECT *, COALESCE(try_strptime(request_create_datetime, '%Y-%m-%dT%H:%M:%SZ'),
+                       try_strptime(request_create_datetime, '%Y-%m-%d %H:%M:%S'),
+                       try_strptime(request_create_datetime, '%m/%d/%Y %H:%M:%S')) AS request_created
+    FROM roster_requests
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_name
+                                     ORDER BY request_created DESC NULLS LAST, request_id DESC NULLS LAST) AS rn
+        FROM requests) WHERE rn = 1
+)
+"""
+
+REQUEST_METADATA_SQL = "WITH unused AS (SELECT 1)" + _LATEST_REQUESTS + """
+SELECT p.filename, p.filepath, p.row_in_file, l.request_id, l.roster_type, lower(l.roster_format) AS roster_format,
+       l.execution_status, l.request_created
+FROM professional_v6 p LEFT JOIN latest l ON p.filename = l.file_name
+"""
+
+UNSUCCESSFUL_FILES_SQL = _STACKED + _LATEST_REQUESTS + """
+, files AS (SELECT layout, filename, COUNT(*) AS "rows" FROM stacked GROUP BY layout, filename)
+SELECT f.layout, f.filename, f."rows", l.execution_status AS latest_status
+FROM files f LEFT JOIN latest l ON f.filename = l.file_name
+WHERE l.execution_status IS DISTINCT FROM 'Succeeded'
+"""
+
+REGISTRY_ENRICHED_SQL = """
+SELECT p.filepath, p.row_in_file, p.provider_npi, r.npi IS NOT NULL AS registry_found,
+       r.entity_type_code AS registry_entity_type_code, r.provider_last_name AS registry_last_name,
+       r.provider_first_name AS registry_first_name, r.healthcare_provider_taxonomy_code_1 AS registry_taxonomy_code_1,
+       CAST(try_strptime(r.provider_enumeration_date, '%m/%d/%Y') AS DATE) AS registry_enumeration_date,
+       CASE WHEN r.npi IS NOT NULL THEN r.npi_deactivation_date IS NOT NULL END AS registry_deactivated
+FROM professional_v5 p LEFT JOIN provider_registry r ON p.provider_npi = r.npi
+"""

@@ -27,12 +27,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", compression: str |
                     files: int | None = None, header: bool = True, quote: str = '"') -> None:
     """Replace a headered delimited-text export.
 
-    Quotes inside a field are doubled.  ``files`` sets the number of output
+    Quotes inside a field are doubled and spaces around values are kept.  ``files`` sets the number of output
     files (1 gives a single file, written by one task).
     """
     out = df.repartition(files) if files else df
     w = (out.write.mode("overwrite").option("header", header).option("sep", sep)
-         .option("quote", quote).option("escape", quote).option("quoteAll", False))
+         .option("quote", quote).option("escape", quote).option("quoteAll", False)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
