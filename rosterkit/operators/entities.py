@@ -44,7 +44,7 @@ def unify_entities(professionals: DataFrame, facilities: DataFrame, master: Data
         *_as_practice(facilities, FACILITY), "master_profile", F.col("tin").alias("plbt_tin"),
         "filename", "row_in_file")
     both = pro.unionByName(fac)
-    keyed = attach_address_ids(both, master, [PRACTICE])
+    keyed = attach_address_ids(both, master, [PRACTICE], spread=["filename", "row_in_file", "plbt_npi"])
     keyed = keyed.withColumn("nk_plbt", natural_key(F.col("plbt_npi"), F.col("fk_practice_golden_address_id"),
                                                    F.col("master_profile"), F.col("plbt_tin")))
     return keyed.select(*PROVIDER_COLUMNS)
@@ -62,8 +62,9 @@ def billing_rows(professionals: DataFrame, facilities: DataFrame, master: DataFr
     only ``practice``.  Per billing key the newest delivery wins, ``practice``
     before ``provider``.
     """
-    pro = attach_address_ids(professionals, master, [PRACTICE])
-    fac = attach_address_ids(facilities, master, [FACILITY]).withColumnRenamed(
+    spread = ["filepath", "row_in_file"]
+    pro = attach_address_ids(professionals, master, [PRACTICE], spread=spread)
+    fac = attach_address_ids(facilities, master, [FACILITY], spread=spread).withColumnRenamed(
         "fk_facility_golden_address_id", "fk_practice_golden_address_id")
     common = ["time_folder", "modtime", "filepath", "row_in_file", "master_profile", "filename",
               "fk_practice_golden_address_id"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.addresses import FACILITY, PRACTICE, crosswalk_key
@@ -26,12 +26,13 @@ PROFESSIONAL_KEY = ("provider_npi", "fk_practice_crosswalk_address", "master_pro
 
 def dedup_professional_v5(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Newest v5 row per provider, address, partner and TIN, written and read back."""
-    p5 = read_table(spark, root, "professional_v5")
+    seen = Observation("dedup_input")
+    p5 = read_table(spark, root, "professional_v5").observe(seen, F.count(F.lit(1)).alias("rows"))
     kept = newest_delivery(p5, PROFESSIONAL_V5_KEY)
     out = out or fresh_path(spark, "professional_v5_dedup")
     write_parquet(kept, out)
     back = spark.read.parquet(out)
-    log.info("dedup professional_v5: %d rows in, %d rows out", p5.count(), back.count())
+    log.info("dedup professional_v5: %d rows in, %d rows out", seen.get["rows"], back.count())
     return back
 
 

@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes a dimension may take (by the estimate below) and still be broadcast to every task.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Bytes assumed per text or binary value when sizing a broadcast.
+TEXT_VALUE_BYTES = 64
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,13 +61,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the
-    bound is exceeded.  Larger sides stay plain, so Spark plans a shuffle join
-    (adaptive execution may still broadcast them if their runtime size is small).
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A per-row size estimate from the schema: fixed widths, and a budget per text value."""
+    total = 16
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        if name in ("string", "binary"):
+            total += TEXT_VALUE_BYTES
+        elif name in ("array", "map", "struct"):
+            total += 4 * TEXT_VALUE_BYTES
+        elif name == "decimal":
+            total += 16
+        else:
+            total += 8
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it is small.
+
+    The bound is ``max_rows`` rows, by default as many as fit ``max_bytes`` at
+    :func:`estimated_row_bytes` per row.  The check runs
+    ``limit(bound + 1).count()``, which stops reading once the bound is
+    exceeded.  Larger sides stay plain, so Spark plans a shuffle join (adaptive
+    execution may still broadcast them if their runtime size is small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    bound = max_rows if max_rows is not None else max(1, max_bytes // estimated_row_bytes(df))
+    if df.limit(bound + 1).count() <= bound:
         return F.broadcast(df)
     return df
