@@ -13,8 +13,10 @@ Steps:
    flag NPIs the public registry lacks;
 7. publish every table as Parquet and as a catalog table.
 
-Every step is a DataFrame plan; intermediate tables are written to the output
-folder, which also cuts the plans' lineage between steps.
+Every step is a DataFrame plan.  The parsed new files and every published
+table are written to the output folder and read back by later steps, which
+cuts the plans' lineage between steps; the layout tables themselves are never
+copied.
 """
 
 from __future__ import annotations
@@ -82,10 +84,15 @@ def fold_fields(rows: DataFrame, fields: Mapping[str, Sequence[str]]) -> list:
     return out
 
 
-def conform_new_files(rows: DataFrame, headers: DataFrame, targets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Parsed rows of new files as rows of the four layout tables (absent columns NULL)."""
+def tag_new_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Parsed rows of new files with their file's header names attached."""
     names = headers.select(*ing.FILE_KEY, F.col("names").alias("__names"))
-    tagged = rows.join(names, list(ing.FILE_KEY))
+    return rows.join(names, list(ing.FILE_KEY))
+
+
+def conform_new_files(tagged: DataFrame, targets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows of new files (from :func:`tag_new_rows`) as rows of the four layout tables
+    (absent columns NULL)."""
     is_v6 = F.lit(False)
     for mark in V6_MARKS:
         is_v6 = is_v6 | F.array_contains("__names", mark)
@@ -125,16 +132,13 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
     tables = {name: read_table(spark, root, name) for name in LAYOUTS}
     lines = read_table(spark, root, "roster_lines")
 
-    # 1. New raw files, folded onto the layouts.
+    # 1. New raw files, parsed once, folded onto the layouts.
     loaded = ing.loaded_files(list(tables.values()))
     new_lines = ing.new_file_lines(lines, loaded)
-    new_rows = ing.ingest_lines(new_lines)
-    extra = conform_new_files(new_rows, ing.headers(new_lines), tables)
-    staged = {}
-    for name, df in tables.items():
-        path = os.path.join(out, "_staged", name)
-        df.unionByName(extra[name]).write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
+    parsed_path = os.path.join(out, "_staged", "new_rows")
+    tag_new_rows(ing.ingest_lines(new_lines), ing.headers(new_lines)).write.mode("overwrite").parquet(parsed_path)
+    extra = conform_new_files(spark.read.parquet(parsed_path), tables)
+    staged = {name: df.unionByName(extra[name]) for name, df in tables.items()}
 
     published = {}
     # 2. Errors, 3. dedup.
