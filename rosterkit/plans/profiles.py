@@ -127,16 +127,15 @@ def enrich_from_registry(spark: SparkSession, root: str) -> DataFrame:
                          *REGISTRY_FIELDS, "registry_enumeration_date", "registry_deactivated")
 
 
-def registry_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """Roster NPIs whose last name differs from the registry's after folding case, accents and spaces.
+def name_mismatches(roster: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct (NPI, last name) roster pairs whose folded name differs from the registry's.
 
-    Rows are first reduced to distinct (NPI, last name) pairs with their counts,
-    so the Python name folding sees each pair once.
+    Rows are first reduced to distinct pairs with their counts, so the Python
+    name folding sees each pair once.
     """
-    p5 = read_table(spark, root, "professional_v5")
-    pairs = (p5.where(F.col("provider_npi").isNotNull() & F.col("last_name").isNotNull())
+    pairs = (roster.where(F.col("provider_npi").isNotNull() & F.col("last_name").isNotNull())
              .groupBy("provider_npi", "last_name").agg(F.count(F.lit(1)).cast("long").alias("rows")))
-    reg = read_table(spark, root, "provider_registry").where(F.col("provider_last_name").isNotNull()).select(
+    reg = registry.where(F.col("provider_last_name").isNotNull()).select(
         F.col("npi"), F.col("provider_last_name").alias("registry_last_name"))
     joined = pairs.join(reg, pairs["provider_npi"] == reg["npi"], "inner")
     differs = fold_name(F.col("last_name")) != fold_name(F.col("registry_last_name"))
@@ -144,6 +143,11 @@ def registry_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
                                         "registry_last_name", "rows")
 
 
+def registry_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Roster NPIs whose last name differs from the registry's after folding case, accents and spaces."""
+    return name_mismatches(read_table(spark, root, "professional_v5"), read_table(spark, root, "provider_registry"))
+
+
 def approx_distinct_npis_per_partner(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct non-blank provider NPIs per partner (HyperLogLog++, 1% standard error)."""
     p5 = read_table(spark, root, "professional_v5")
