@@ -65,8 +65,13 @@ def ingest_resumable(spark: SparkSession, lines: DataFrame, target: str, batches
     stage_path = os.path.join(target, "_staging", run)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in FILE_KEY]), F.lit(batches)).cast("int")
     pending.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
+    staged = _read_or_none(spark, stage_path)
+    if staged is None:  # every file is already committed
+        return read_ingested(spark, target)
+    present = {r["bucket"] for r in staged.select("bucket").distinct().collect()}
     for b in range(batches):
+        if b not in present:
+            continue
         part = staged.where(F.col("bucket") == b).drop("bucket")
         batch_id = f"{run}-{b}"
         rows = ingest_lines(part)
