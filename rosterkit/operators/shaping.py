@@ -54,6 +54,36 @@ def blank_nulls(df: DataFrame) -> DataFrame:
 _JUNK = re.compile(r"^(?:[0-9].*|unnamed_[0-9]+)$")
 
 
+def snake_case(name: str) -> str:
+    """Lower case; each run of characters other than a-z and 0-9 becomes ``_``; edges trimmed."""
+    return re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9]+", "_", name.lower()))
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Give a table unique snake_case column names.
+
+    A name that normalises to nothing becomes ``unnamed_<position>``; the
+    second, third ... use of a name gets ``1``, ``2`` ... appended.  Only the
+    schema changes, so this costs nothing at run time.
+    """
+    names = [snake_case(c) or f"unnamed_{i + 1}" for i, c in enumerate(df.columns)]
+    unique = [n if names[:i].count(n) == 0 else f"{n}{names[:i].count(n)}" for i, n in enumerate(names)]
+    return df.toDF(*unique)
+
+
+def union_distinct(*tables: DataFrame) -> DataFrame:
+    """SQL ``UNION``: stack tables aligned by column name and remove duplicate rows."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out.distinct()
+
+
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct values of ``keys`` (NULL is one value)."""
+    return df.select(*keys).distinct()
+
+
 def drop_junk_columns(df: DataFrame, deny: Sequence[str] = ()) -> DataFrame:
     """Drop digit-led columns, ``unnamed_<digits>`` columns and any listed in ``deny``."""
     drop = [c for c in df.columns if _JUNK.match(c) or c in set(deny)]
