@@ -2,9 +2,11 @@
 
 Label propagation with DataFrames: every left node starts labelled with its
 own ID; each round, a right node takes the smallest label among its left
-nodes, then each left node takes the smallest label among its right nodes.
+nodes, then each left node takes the smallest label among its right nodes,
+and finally the label of its label (pointer jumping, since labels are left
+node IDs), which makes long chains settle in a logarithmic number of rounds.
 Labels only decrease, and the loop stops when a round changes nothing.  Each
-round is two joins and two ``min`` aggregations (partial aggregation keeps a
+round is three joins and two ``min`` aggregations (partial aggregation keeps a
 hub node with many edges cheap), and the labels are checkpointed to the
 session's checkpoint folder so the plan does not grow with the rounds.
 """
@@ -28,7 +30,12 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
     labels = e.select("__l").distinct().withColumn("__label", F.col("__l")).checkpoint()
     for _ in range(max_rounds):
         right_labels = e.join(labels, "__l").groupBy("__r").agg(F.min("__label").alias("__rl"))
-        new_labels = e.join(right_labels, "__r").groupBy("__l").agg(F.min("__rl").alias("__label")).checkpoint()
+        spread = e.join(right_labels, "__r").groupBy("__l").agg(F.min("__rl").alias("__label"))
+        parents = spread.select(F.col("__l").alias("__label"), F.col("__label").alias("__parent"))
+        new_labels = (spread.join(parents, "__label", "left")
+                      .select("__l", F.least(F.col("__label"), F.coalesce(F.col("__parent"), F.col("__label")))
+                              .alias("__label"))
+                      .checkpoint())
         changed = (new_labels.join(labels.withColumnRenamed("__label", "__old"), "__l")
                    .where(F.col("__label") != F.col("__old")).limit(1).count())
         labels = new_labels

@@ -118,3 +118,10 @@ def test_distinct_estimates_within_five_percent(spark, sf_small):
     big = spark.range(200000).select((F.col("id") % 3).alias("g"), (F.col("id") % 50000).alias("v"))
     est = {r["g"]: r["e"] for r in approx_distinct_per_group(big, "g", F.col("v"), 0.01, "e").collect()}
     assert all(abs(e - 50000) <= 0.05 * 50000 for e in est.values())
+
+
+def test_long_chain_settles(spark):
+    edges = [(f"n{i:04d}", f"t{i}") for i in range(400)] + [(f"n{i + 1:04d}", f"t{i}") for i in range(399)]
+    df = spark.createDataFrame(edges, "npi string, tin string")
+    got = connected_components(df, "npi", "tin", max_rounds=20).collect()
+    assert {(r["component_id"], r["component_size"]) for r in got} == {("n0000", 400)}
