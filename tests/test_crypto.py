@@ -1,4 +1,4 @@
-"""AES-256-GCM columns: the published test vector, round trips, tampering and key secrecy."""
+"""AES-256-GCM columns: a known test vector, round trips, tampering and key secrecy."""
 
 from __future__ import annotations
 

@@ -111,7 +111,7 @@ def _expected():
     return sorted(out, key=str)
 
 
-def test_ingest_matches_reference(spark):
+def test_ingest_matches_python_parser(spark):
     got = ing.ingest_lines(_lines(spark)).collect()
     rows = sorted(((r["file_path"], r["modtime"], r["row_in_file"], r["layout"], tuple(sorted(r["fields"].items())))
                    for r in got), key=str)
