@@ -148,3 +148,51 @@ SELECT p.provider_npi AS npi, p.master_profile, p.tin_key, p."rows", p.first_tim
 FROM per_tin p JOIN counts c
   ON p.provider_npi = c.provider_npi AND p.master_profile IS NOT DISTINCT FROM c.master_profile
 """
+
+
+def dropped_from_latest(facts: DataFrame) -> DataFrame:
+    """NPIs a partner sent in earlier deliveries but left out of its latest one.
+
+    A partner's roster is a full list, so an NPI missing from the newest
+    delivery is an implied termination.  ``deliveries_missed`` counts the
+    partner's deliveries after the last one holding the NPI.  Stamps are ranked
+    per partner (one row per delivery), so no NPI is paired with stamps.
+    """
+    dated = facts.where(F.col("time_folder").isNotNull() & (F.trim(F.col("provider_npi")) != ""))
+    stamps = dated.select("master_profile", "time_folder").distinct()
+    ranked = stamps.withColumn("__pos", F.dense_rank().over(Window.partitionBy("master_profile").orderBy("time_folder")))
+    latest = ranked.groupBy("master_profile").agg(F.max("__pos").alias("__last_pos"),
+                                                  F.max("time_folder").alias("latest_time_folder"))
+    seen = dated.groupBy("master_profile", "provider_npi").agg(F.max("time_folder").alias("last_seen_time_folder"))
+    pos = ranked.select("master_profile", F.col("time_folder").alias("last_seen_time_folder"), "__pos")
+    joined = seen.join(latest, "master_profile").join(pos, ["master_profile", "last_seen_time_folder"])
+    return joined.where(F.col("last_seen_time_folder") < F.col("latest_time_folder")).select(
+        "master_profile", F.col("provider_npi").alias("npi"), "last_seen_time_folder", "latest_time_folder",
+        (F.col("__last_pos") - F.col("__pos")).cast("long").alias("deliveries_missed"))
+
+
+def dropped_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Professional NPIs each partner left out of its latest delivery (v5 and v6 rosters)."""
+    facts = professional_facts(read_table(spark, root, "professional_v5"), read_table(spark, root, "professional_v6"))
+    return dropped_from_latest(facts)
+
+
+DROPPED_PROVIDERS_SQL = _FACTS + """
+, dated AS (SELECT * FROM facts WHERE time_folder IS NOT NULL AND TRIM(provider_npi) <> ''),
+stamps AS (
+    SELECT master_profile, time_folder,
+           dense_rank() OVER (PARTITION BY master_profile ORDER BY time_folder) AS pos
+    FROM (SELECT DISTINCT master_profile, time_folder FROM dated)
+), latest AS (
+    SELECT master_profile, MAX(pos) AS last_pos, MAX(time_folder) AS latest_time_folder FROM stamps
+    GROUP BY master_profile
+), seen AS (
+    SELECT master_profile, provider_npi, MAX(time_folder) AS last_seen_time_folder FROM dated
+    GROUP BY master_profile, provider_npi
+)
+SELECT s.master_profile, s.provider_npi AS npi, s.last_seen_time_folder, l.latest_time_folder,
+       CAST(l.last_pos - p.pos AS BIGINT) AS deliveries_missed
+FROM seen s JOIN latest l ON s.master_profile = l.master_profile
+JOIN stamps p ON p.master_profile = s.master_profile AND p.time_folder = s.last_seen_time_folder
+WHERE s.last_seen_time_folder < l.latest_time_folder
+"""
