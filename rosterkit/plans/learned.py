@@ -68,8 +68,17 @@ def predict_types(model: PipelineModel, files: DataFrame) -> DataFrame:
 
 
 def layout_classifier_learned(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted type of every file lacking a typed submission record."""
+    """Predicted type of every file lacking a typed submission record.
+
+    With fewer than two types among the typed files there is nothing to learn:
+    the one type seen (or none) is predicted.
+    """
     files = labelled_files(read_table(spark, root, "roster_lines"), read_table(spark, root, "roster_requests"))
     known = files.where(F.col("roster_type").isNotNull())
-    model = train_type_model(known)
-    return predict_types(model, files.where(F.col("roster_type").isNull()))
+    unknown = files.where(F.col("roster_type").isNull())
+    types = [r["roster_type"] for r in known.select("roster_type").distinct().limit(2).collect()]
+    if len(types) < 2:
+        guess = F.lit(types[0] if types else None).cast("string")
+        return unknown.select(*FILE_KEY, "roster_type", guess.alias("predicted_type"),
+                              F.lit(1.0 if types else None).cast("double").alias("confidence"))
+    return predict_types(train_type_model(known), unknown)
