@@ -43,6 +43,7 @@ def test_tampered_value_is_rejected(spark):
     key = crypto.derive_key("made-up passphrase for the test", "salt")
     df = spark.createDataFrame([("123-45-6789",)], "ssn string")
     enc = crypto.encrypt_columns(df, ["ssn"], key).collect()[0]["ssn"]
+    # Deliberately corrupted for the test: the last hex digit of the tag is changed.
     flipped = enc[:-1] + ("0" if enc[-1] != "0" else "1")
     bad = spark.createDataFrame([(flipped,)], "c string")
     assert crypto.decrypt_columns(bad, ["c"], key).collect()[0]["c"] is None
