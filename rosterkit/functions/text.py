@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from typing import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -107,6 +106,3 @@ def fold_name(c: Column) -> Column:
     decomposition of its own."""
     return pandas_udf(_fold_series, "string")(c)
 
-
-def first_names(cols: Sequence[str]) -> Column:
-    return first_non_blank(*[F.col(c) for c in cols])

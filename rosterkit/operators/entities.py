@@ -3,9 +3,7 @@ billing rows per TIN, and upserts into the published provider table."""
 
 from __future__ import annotations
 
-from typing import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions.addresses import FACILITY, PRACTICE, AddressRole
@@ -20,7 +18,7 @@ PROVIDER_COLUMNS = ("provider_category", "entity_type_code", "plbt_npi", "provid
                     "master_profile", "plbt_tin", "nk_plbt", "filename", "row_in_file")
 
 
-def _as_practice(df: DataFrame, role: AddressRole) -> list:
+def _as_practice(role: AddressRole) -> list:
     src = [role.line1, role.line2, role.city, role.state, role.zip_code]
     dst = [PRACTICE.line1, PRACTICE.line2, PRACTICE.city, PRACTICE.state, PRACTICE.zip_code]
     return [(F.col(s) if s else F.lit(None).cast("string")).alias(d) for s, d in zip(src, dst)]
@@ -36,12 +34,12 @@ def unify_entities(professionals: DataFrame, facilities: DataFrame, master: Data
     pro = professionals.select(
         F.lit("professional").alias("provider_category"), F.lit("1").alias("entity_type_code"),
         F.col("provider_npi").alias("plbt_npi"), "provider_npi", "practice_npi",
-        *_as_practice(professionals, PRACTICE), "master_profile", F.col("tin").alias("plbt_tin"),
+        *_as_practice(PRACTICE), "master_profile", F.col("tin").alias("plbt_tin"),
         "filename", "row_in_file")
     fac = facilities.select(
         F.lit("facility").alias("provider_category"), F.lit("2").alias("entity_type_code"),
         F.col("practice_npi").alias("plbt_npi"), F.lit(None).cast("string").alias("provider_npi"), "practice_npi",
-        *_as_practice(facilities, FACILITY), "master_profile", F.col("tin").alias("plbt_tin"),
+        *_as_practice(FACILITY), "master_profile", F.col("tin").alias("plbt_tin"),
         "filename", "row_in_file")
     both = pro.unionByName(fac)
     keyed = attach_address_ids(both, master, [PRACTICE], spread=["filename", "row_in_file", "plbt_npi"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F

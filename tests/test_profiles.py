@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
