@@ -32,11 +32,29 @@ def _check_schemas(expected: DataFrame, outcome: DataFrame) -> None:
         raise ValueError(f"tables differ in columns or types: {e} vs {o}")
 
 
+class RepeatedKeys(ValueError):
+    """Raised when a compared table holds a key more than once."""
+
+
+def _check_unique(df: DataFrame, keys: Sequence[str], side: str) -> None:
+    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).limit(5).collect()
+    if repeated:
+        raise RepeatedKeys(f"{side} table repeats keys, e.g. {[r.asDict() for r in repeated]}")
+
+
 def diff_tables(expected: DataFrame, outcome: DataFrame, keys: Sequence[str] = (),
-                sparse: bool = False) -> DataFrame:
-    """Label every key; with ``sparse`` show only differing values of ``!=`` rows."""
+                sparse: bool = False, check_keys: bool = False) -> DataFrame:
+    """Label every key; with ``sparse`` show only differing values of ``!=`` rows.
+
+    An empty ``keys`` compares whole rows.  ``check_keys`` first verifies, with
+    one aggregation per side, that no key repeats (a repeated key would pair
+    rows arbitrarily).
+    """
     _check_schemas(expected, outcome)
     keys = list(keys) or list(expected.columns)
+    if check_keys:
+        _check_unique(expected, keys, "expected")
+        _check_unique(outcome, keys, "outcome")
     values = [c for c in expected.columns if c not in keys]
     e = expected.select(*[F.col(k).alias(f"__ek{i}") for i, k in enumerate(keys)],
                         *[F.col(c).alias(f"__ev{j}") for j, c in enumerate(values)],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rosterkit.operators.compare import TablesDiffer, diff_sparse, diff_summary, diff_tables
+from rosterkit.operators.compare import RepeatedKeys, TablesDiffer, diff_sparse, diff_summary, diff_tables
 
 SCHEMA = "k string, a string, b int"
 
@@ -44,3 +44,10 @@ def test_rejects_different_schemas(spark):
     e, _ = _tables(spark)
     with pytest.raises(ValueError):
         diff_tables(e, e.drop("b"), ["k"])
+
+
+def test_repeated_keys_are_rejected_when_checked(spark):
+    e, o = _tables(spark)
+    with pytest.raises(RepeatedKeys):
+        diff_tables(e.unionByName(e), o, ["k"], check_keys=True)
+    assert diff_tables(e, o, ["k"], check_keys=True).count() == 5
