@@ -26,16 +26,19 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = str(tmp_path_factory.mktemp("spark-scratch"))
     session = (SparkSession.builder.master("local[*]")
                .appName("rosterkit-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", scratch)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # No shared folder configured: use a fresh local one for the test run.
+        scratch = str(tmp_path_factory.mktemp("spark-scratch"))
+        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
 
 
