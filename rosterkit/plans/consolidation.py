@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.addresses import CLAIM_REMIT, PRACTICE
@@ -118,9 +118,13 @@ def conform_new_files(tagged: DataFrame, targets: Mapping[str, DataFrame]) -> di
     return out
 
 
-def _publish(spark: SparkSession, df: DataFrame, out: str, name: str, catalog_prefix: str) -> DataFrame:
+def _publish(spark: SparkSession, df: DataFrame, out: str, name: str, catalog_prefix: str,
+             counts: dict[str, int]) -> DataFrame:
+    """Write ``df`` as catalog table and files, counting its rows during the write."""
     path = os.path.join(out, name)
-    write_catalog_table(df, f"{catalog_prefix}{name}", path)
+    seen = Observation(f"published_{name}")
+    write_catalog_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{catalog_prefix}{name}", path)
+    counts[name] = seen.get["rows"]
     return spark.read.parquet(path)
 
 
@@ -141,6 +145,7 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
     staged = {name: df.unionByName(extra[name]) for name, df in tables.items()}
 
     published = {}
+    counts: dict[str, int] = {}
     # 2. Errors, 3. dedup.
     errors = None
     clean = {}
@@ -150,7 +155,7 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
         bad = bad.withColumnRenamed(npi_column(name), "npi")
         errors = bad if errors is None else errors.unionByName(bad)
         clean[name] = good
-    published["roster_errors"] = _publish(spark, errors, out, "roster_errors", catalog_prefix)
+    published["roster_errors"] = _publish(spark, errors, out, "roster_errors", catalog_prefix, counts)
     dedup = {
         "professional_v5": newest_delivery(clean["professional_v5"], PROFESSIONAL_V5_KEY),
         "professional_v6": newest_delivery(clean["professional_v6"], ["provider_npi", "master_profile", "tin"]),
@@ -158,24 +163,25 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
         "facility_v6": newest_delivery(facility_v6_view(clean["facility_v6"]), FACILITY_KEY),
     }
     for name, df in dedup.items():
-        published[f"{name}_dedup"] = _publish(spark, df, out, f"{name}_dedup", catalog_prefix)
+        published[f"{name}_dedup"] = _publish(spark, df, out, f"{name}_dedup", catalog_prefix, counts)
     dd = {name: published[f"{name}_dedup"] for name in dedup}
 
     # 4. Address master.
     master = read_table(spark, root, "address_master")
     sources = address_sources(spark, root)
     published["address_master"] = _publish(spark, extend_address_master(master, sources), out, "address_master",
-                                           catalog_prefix)
+                                           catalog_prefix, counts)
     master2 = published["address_master"]
 
     # 5. Merges.
     p5 = newest_delivery(professional_view(dd["professional_v5"], False), PROFESSIONAL_KEY)
     p6 = newest_delivery(professional_view(dd["professional_v6"], True), PROFESSIONAL_KEY)
     published["professional_merged"] = _publish(
-        spark, merge_versions(p5, p6, PROFESSIONAL_KEY, PROFESSIONAL_RULES), out, "professional_merged", catalog_prefix)
+        spark, merge_versions(p5, p6, PROFESSIONAL_KEY, PROFESSIONAL_RULES), out, "professional_merged",
+        catalog_prefix, counts)
     published["facility_merged"] = _publish(
         spark, merge_versions(dd["facility_v5"], dd["facility_v6"], FACILITY_KEY, FACILITY_RULES, pad={"network": ""}),
-        out, "facility_merged", catalog_prefix)
+        out, "facility_merged", catalog_prefix, counts)
 
     # 6. Providers, billing, registry flags.
     providers = unify_entities(dd["professional_v5"], dd["facility_v6"], master2)
@@ -183,19 +189,16 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
                                                                    F.lit(True).alias("in_registry"))
     providers = providers.join(registry, "plbt_npi", "left").withColumn(
         "in_registry", F.coalesce(F.col("in_registry"), F.lit(False)))
-    published["providers"] = _publish(spark, providers, out, "providers", catalog_prefix)
+    published["providers"] = _publish(spark, providers, out, "providers", catalog_prefix, counts)
     published["billing"] = _publish(spark, billing_rows(dd["professional_v6"], dd["facility_v6"], master2), out,
-                                    "billing", catalog_prefix)
+                                    "billing", catalog_prefix, counts)
     claim = attach_address_ids(dd["professional_v5"], master2, [PRACTICE, CLAIM_REMIT],
                                spread=["filepath", "row_in_file"])
-    published["professional_addresses"] = _publish(spark, claim, out, "professional_addresses", catalog_prefix)
-
-    # 7. Report.
-    report = None
-    for name, df in published.items():
-        r = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table"), "rows")
-        report = r if report is None else report.unionByName(r)
-    return report
+    published["professional_addresses"] = _publish(spark, claim, out, "professional_addresses", catalog_prefix,
+                                                   counts)
+
+    # 7. Report: row counts gathered while writing.
+    return spark.createDataFrame(list(counts.items()), "table string, rows bigint")
 
 
 def roster_consolidation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
