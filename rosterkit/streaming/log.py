@@ -1,14 +1,19 @@
 """An append-only log of keyed upserts written by streaming micro-batches.
 
-Batch ``n`` writes the new values of the keys it changed to ``batch=<n>``,
+Batch ``n`` writes the new values of the keys it changed to ``batches/batch=<n>``,
 replacing that folder if the batch is replayed after a restart.  The current
 table is, per key, the row from the highest batch.  Nothing is rewritten in
 place, so a batch costs only its own changed rows.
+
+A long-running stream calls :meth:`UpsertLog.compact` now and then: it writes
+the current table as ``snapshots/upto=<n>``, and readers then start from the
+newest snapshot and only read batches after it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +29,63 @@ class UpsertLog:
         self.keys = list(keys)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        df.write.mode("overwrite").parquet(os.path.join(self.path, "batches", f"batch={batch_id}"))
 
-    def read_all(self) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
-        except Exception:  # no batch written yet
+            return self.spark.read.parquet(path)
+        except Exception:  # nothing written there yet
+            return None
+
+    def read_all(self) -> DataFrame | None:
+        """Every batch's rows with their ``batch`` number."""
+        return self._read(os.path.join(self.path, "batches"))
+
+    def latest_snapshot(self) -> int | None:
+        snaps = self._read(os.path.join(self.path, "snapshots"))
+        if snaps is None:
             return None
+        found = {int(m.group(1)) for f in snaps.inputFiles() for m in [re.search(r"/upto=([0-9]+)/", f)] if m}
+        return max(found) if found else None
 
     def current(self) -> DataFrame | None:
-        """Per key, the row of the highest batch."""
-        rows = self.read_all()
+        """Per key, the row of the highest batch (starting from the newest snapshot)."""
+        upto = self.latest_snapshot()
+        batches = self.read_all()
+        if upto is not None:
+            base = self.spark.read.parquet(os.path.join(self.path, "snapshots", f"upto={upto}"))
+            base = base.withColumn("batch", F.lit(upto))
+            if batches is not None:
+                base = base.withColumn("batch", F.col("batch").cast(batches.schema["batch"].dataType))
+                rows = base.unionByName(batches.where(F.col("batch") > upto))
+            else:
+                rows = base
+        else:
+            rows = batches
         if rows is None:
             return None
         return latest_per_key(rows, self.keys, [F.col("batch").desc()]).drop("batch")
+
+    def batches_since_snapshot(self) -> int:
+        """Batches written after the newest snapshot (from the file listing only)."""
+        batches = self.read_all()
+        if batches is None:
+            return 0
+        found = {int(m.group(1)) for f in batches.inputFiles() for m in [re.search(r"/batch=([0-9]+)/", f)] if m}
+        upto = self.latest_snapshot()
+        return len([b for b in found if upto is None or b > upto])
+
+    def compact_if(self, min_batches: int) -> int | None:
+        """:meth:`compact` once at least ``min_batches`` batches follow the newest snapshot."""
+        return self.compact() if self.batches_since_snapshot() >= min_batches else None
+
+    def compact(self) -> int | None:
+        """Write the current table as a snapshot of every batch so far; returns its batch."""
+        batches = self.read_all()
+        if batches is None:
+            return None
+        last = batches.agg(F.max("batch")).first()[0]
+        if last is None or last == self.latest_snapshot():
+            return last
+        self.current().write.mode("overwrite").parquet(os.path.join(self.path, "snapshots", f"upto={last}"))
+        return int(last)

@@ -65,7 +65,8 @@ def test_latest_per_key_stream_matches_batch(spark, sf_small, tmp_path):
     ck = str(tmp_path / "ck")
     latest_per_key_stream(table_stream(spark, src, schema), PROFESSIONAL_V5_KEY, log, ck)
     _write_chunks(src, table, chunks[3:], start=3)
-    got = latest_per_key_stream(table_stream(spark, src, schema), PROFESSIONAL_V5_KEY, log, ck)
+    got = latest_per_key_stream(table_stream(spark, src, schema), PROFESSIONAL_V5_KEY, log, ck, compact_after=2)
+    assert log.latest_snapshot() is not None
     want = newest_delivery(spark.read.parquet(path), PROFESSIONAL_V5_KEY)
     assert _same(got.select(*want.columns), want)
 
@@ -83,3 +84,16 @@ def test_delivery_counts_stream_matches_batch(spark, sf_small, tmp_path):
     want = spark.read.parquet(path).groupBy("master_profile", "time_folder").agg(
         F.count(F.lit(1)).cast("long").alias("row_count"), F.countDistinct("filepath").cast("long").alias("file_count"))
     assert _same(got.select(*want.columns), want)
+
+
+def test_upsert_log_snapshots(spark, tmp_path):
+    log = UpsertLog(spark, str(tmp_path / "log"), ["k"])
+    schema = "k string, v int"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    assert log.compact() == 1
+    log.write_batch(spark.createDataFrame([("b", 3), (None, 4)], schema), 2)
+    got = sorted((tuple(r) for r in log.current().select("k", "v").collect()), key=str)
+    assert got == sorted([("a", 2), ("b", 3), (None, 4)], key=str)
+    assert log.compact() == 2
+    assert sorted((tuple(r) for r in log.current().select("k", "v").collect()), key=str) == got
