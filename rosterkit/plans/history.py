@@ -196,3 +196,54 @@ FROM seen s JOIN latest l ON s.master_profile = l.master_profile
 JOIN stamps p ON p.master_profile = s.master_profile AND p.time_folder = s.last_seen_time_folder
 WHERE s.last_seen_time_folder < l.latest_time_folder
 """
+
+
+def deactivated_in_deliveries(stacked: DataFrame, registry: DataFrame) -> DataFrame:
+    """Deliveries that still send an NPI the registry had deactivated by the delivery day.
+
+    ``stacked`` holds layout, npi, master_profile and time_folder.  The
+    delivery day is the stamp's first 8 characters read as ``yyyyMMdd``;
+    the deactivation date is read as ``M/d/yyyy``.  Rows are counted per
+    (layout, NPI, partner) first, so the registry join sees distinct NPIs.
+    """
+    day = F.try_to_date(F.substring("time_folder", 1, 8), "yyyyMMdd")
+    per_delivery = stacked.where(F.col("npi").isNotNull() & day.isNotNull()).groupBy(
+        "layout", "npi", "master_profile", "time_folder").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    reg = registry.select(F.col("npi").alias("__reg_npi"), "replacement_npi",
+                          F.try_to_date(F.col("npi_deactivation_date"), "M/d/yyyy").alias("deactivation_date"))
+    reg = reg.where(F.col("deactivation_date").isNotNull())
+    joined = per_delivery.join(reg, per_delivery["npi"] == reg["__reg_npi"])
+    late = joined.where(F.try_to_date(F.substring("time_folder", 1, 8), "yyyyMMdd") >= F.col("deactivation_date"))
+    return late.groupBy("layout", "npi", "master_profile", "deactivation_date", "replacement_npi").agg(
+        F.sum("rows").cast("long").alias("rows"), F.min("time_folder").alias("first_time_folder"),
+        F.max("time_folder").alias("last_time_folder"))
+
+
+def deactivated_npis_in_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Professional and facility deliveries sending NPIs deactivated in the registry by then."""
+    from rosterkit.operators.profile import stack_layouts
+    from rosterkit.plans.profiles import layout_tables, npi_column
+
+    stacked = stack_layouts(layout_tables(spark, root), {
+        "npi": lambda layout: F.col(npi_column(layout)), "master_profile": "master_profile",
+        "time_folder": "time_folder"})
+    return deactivated_in_deliveries(stacked, read_table(spark, root, "provider_registry"))
+
+
+DEACTIVATED_IN_DELIVERIES_SQL = """
+WITH stacked AS (
+    SELECT 'professional_v5' AS layout, provider_npi AS npi, master_profile, time_folder FROM professional_v5
+    UNION ALL SELECT 'professional_v6', provider_npi, master_profile, time_folder FROM professional_v6
+    UNION ALL SELECT 'facility_v5', practice_npi, master_profile, time_folder FROM facility_v5
+    UNION ALL SELECT 'facility_v6', practice_npi, master_profile, time_folder FROM facility_v6
+), reg AS (
+    SELECT npi, replacement_npi, CAST(try_strptime(npi_deactivation_date, '%m/%d/%Y') AS DATE) AS deactivation_date
+    FROM provider_registry
+)
+SELECT s.layout, s.npi, s.master_profile, r.deactivation_date, r.replacement_npi, COUNT(*) AS "rows",
+       MIN(s.time_folder) AS first_time_folder, MAX(s.time_folder) AS last_time_folder
+FROM stacked s JOIN reg r ON s.npi = r.npi
+WHERE r.deactivation_date IS NOT NULL
+  AND CAST(try_strptime(substr(s.time_folder, 1, 8), '%Y%m%d') AS DATE) >= r.deactivation_date
+GROUP BY s.layout, s.npi, s.master_profile, r.deactivation_date, r.replacement_npi
+"""

@@ -29,3 +29,20 @@ def test_dropped_providers(spark):
             _row("5", "TP1", None, "x")]
     got = sorted(tuple(r) for r in dropped_from_latest(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [("TP1", "1", "20200101", "20200115", 2), ("TP1", "2", "20200108", "20200115", 1)]
+
+
+def test_deactivated_in_deliveries(spark):
+    from rosterkit.plans.history import deactivated_in_deliveries
+
+    stacked = spark.createDataFrame([
+        ("professional_v5", "1", "TP1", "20200101T000000000"), ("professional_v5", "1", "TP1", "20200301T000000000"),
+        ("professional_v5", "1", "TP1", "20200301T000000000"), ("facility_v6", "2", "TP2", "20190101T000000000"),
+        ("professional_v6", "3", "TP1", None), ("professional_v6", None, "TP1", "20200301T000000000"),
+    ], "layout string, npi string, master_profile string, time_folder string")
+    registry = spark.createDataFrame([("1", "2/1/2020", "9"), ("2", "1/1/2020", None), ("3", "1/1/2000", None),
+                                      ("4", "junk", None)],
+                                     "npi string, npi_deactivation_date string, replacement_npi string")
+    got = [tuple(r) for r in deactivated_in_deliveries(stacked, registry).collect()]
+    import datetime as dt
+    assert got == [("professional_v5", "1", "TP1", dt.date(2020, 2, 1), "9", 2, "20200301T000000000",
+                    "20200301T000000000")]
