@@ -89,3 +89,8 @@ def merge_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], rules: M
         out.append(pick(c, r).alias(c))
     result = joined.select(*out)
     return result.distinct() if distinct else result
+
+
+def merge_matched(old: DataFrame, new: DataFrame, keys: Sequence[str], rules: Mapping[str, str], **kw) -> DataFrame:
+    """Inner merge: only keys present in both versions, one row per matched key pair."""
+    return merge_versions(old, new, keys, rules, matched_only=True, distinct=False, **kw)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.text import split_delimited
-from rosterkit.plans.profiles import latest_requests
+from rosterkit.operators.enrich import latest_requests
 from rosterkit.session import read_table
 from rosterkit.sources.ingest import FILE_KEY, header_names
 

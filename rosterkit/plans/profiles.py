@@ -3,13 +3,14 @@ submission-record and public-registry lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.text import fold_name, is_blank
 from rosterkit.operators import profile as prof
-from rosterkit.operators.addresses import spread_null_key
-from rosterkit.operators.ranking import latest_per_key
+from rosterkit.operators.enrich import attach_request_metadata as attach_requests
+from rosterkit.operators.enrich import enrich_from_registry as add_registry
+from rosterkit.operators.enrich import latest_requests
 from rosterkit.operators.sketches import approx_distinct_per_group, heavy_hitters
 from rosterkit.session import broadcast_if_small, read_table
 
@@ -59,33 +60,12 @@ def duplicate_file_loads(spark: SparkSession, root: str) -> DataFrame:
     return prof.duplicate_file_loads(stacked).select("layout", "filepath", "modtime", "rows", "distinct_rows")
 
 
-def request_created(c: Column) -> Column:
-    """Submission time as UTC from ``yyyy-MM-ddTHH:mm:ssZ``, ``yyyy-MM-dd HH:mm:ss`` or
-    ``MM/dd/yyyy HH:mm:ss``; other text is NULL."""
-    return F.coalesce(
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
-        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
-        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("MM/dd/yyyy HH:mm:ssX")),
-    )
-
-
-def latest_requests(requests: DataFrame) -> DataFrame:
-    """The latest submission record per file name (by parsed time, NULL lowest, then request ID)."""
-    r = requests.withColumn("request_created", request_created(F.col("request_create_datetime")))
-    return latest_per_key(r, ["file_name"], [F.col("request_created").desc_nulls_last(),
-                                            F.col("request_id").desc_nulls_last()])
-
-
 def attach_request_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Each v6 roster row with its file's latest submission record."""
     p6 = read_table(spark, root, "professional_v6").select("filename", "filepath", "row_in_file")
-    latest = latest_requests(read_table(spark, root, "roster_requests")).select(
-        "file_name", "request_id", "roster_type", F.lower("roster_format").alias("roster_format"),
-        "execution_status", "request_created")
-    latest = broadcast_if_small(latest)
-    joined = p6.join(latest, p6["filename"] == latest["file_name"], "left")
-    return joined.select("filename", "filepath", "row_in_file", "request_id", "roster_type", "roster_format",
-                         "execution_status", "request_created")
+    out = attach_requests(p6, read_table(spark, root, "roster_requests"))
+    return out.select("filename", "filepath", "row_in_file", "request_id", "roster_type", "roster_format",
+                      "execution_status", "request_created")
 
 
 def files_without_successful_request(spark: SparkSession, root: str) -> DataFrame:
@@ -99,32 +79,24 @@ def files_without_successful_request(spark: SparkSession, root: str) -> DataFram
         "layout", "filename", "rows", "latest_status")
 
 
-REGISTRY_FIELDS = {
-    "registry_entity_type_code": "entity_type_code",
-    "registry_last_name": "provider_last_name",
-    "registry_first_name": "provider_first_name",
-    "registry_taxonomy_code_1": "healthcare_provider_taxonomy_code_1",
-}
+def registry_fields() -> dict:
+    """Registry columns added to roster rows: output name to registry column or expression."""
+    return {
+        "registry_entity_type_code": "entity_type_code",
+        "registry_last_name": "provider_last_name",
+        "registry_first_name": "provider_first_name",
+        "registry_taxonomy_code_1": "healthcare_provider_taxonomy_code_1",
+        "registry_enumeration_date": F.try_to_date(F.col("provider_enumeration_date"), "M/d/yyyy"),
+        "registry_deactivated": F.col("npi_deactivation_date").isNotNull(),
+    }
 
 
 def enrich_from_registry(spark: SparkSession, root: str) -> DataFrame:
-    """v5 roster rows with public-registry fields by NPI and a found flag.
-
-    The registry side is pruned to the few columns used.  Rows without an NPI
-    get spread join keys so they do not pile onto one task.
-    """
+    """v5 roster rows with public-registry fields by NPI and a found flag."""
     p5 = read_table(spark, root, "professional_v5").select("filepath", "row_in_file", "provider_npi")
-    reg = read_table(spark, root, "provider_registry").select(
-        F.col("npi").alias("__reg_npi"), *[F.col(src).alias(dst) for dst, src in REGISTRY_FIELDS.items()],
-        F.try_to_date(F.col("provider_enumeration_date"), "M/d/yyyy").alias("registry_enumeration_date"),
-        F.col("npi_deactivation_date").isNotNull().alias("registry_deactivated"),
-        F.lit(True).alias("registry_found"))
-    reg = broadcast_if_small(reg)
-    keyed = p5.withColumn("__npi_key", spread_null_key(F.col("provider_npi"), F.col("filepath"), F.col("row_in_file")))
-    joined = keyed.join(reg, keyed["__npi_key"] == reg["__reg_npi"], "left")
-    return joined.select("filepath", "row_in_file", "provider_npi",
-                         F.coalesce(F.col("registry_found"), F.lit(False)).alias("registry_found"),
-                         *REGISTRY_FIELDS, "registry_enumeration_date", "registry_deactivated")
+    fields = registry_fields()
+    out = add_registry(p5, read_table(spark, root, "provider_registry"), fields, spread=("filepath", "row_in_file"))
+    return out.select("filepath", "row_in_file", "provider_npi", "registry_found", *fields)
 
 
 def name_mismatches(roster: DataFrame, registry: DataFrame) -> DataFrame:
