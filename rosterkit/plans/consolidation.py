@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.addresses import CLAIM_REMIT, PRACTICE
@@ -120,12 +120,12 @@ def conform_new_files(tagged: DataFrame, targets: Mapping[str, DataFrame]) -> di
 
 def _publish(spark: SparkSession, df: DataFrame, out: str, name: str, catalog_prefix: str,
              counts: dict[str, int]) -> DataFrame:
-    """Write ``df`` as catalog table and files, counting its rows during the write."""
+    """Write ``df`` as catalog table and files; record its row count from the written files."""
     path = os.path.join(out, name)
-    seen = Observation(f"published_{name}")
-    write_catalog_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{catalog_prefix}{name}", path)
-    counts[name] = seen.get["rows"]
-    return spark.read.parquet(path)
+    write_catalog_table(df, f"{catalog_prefix}{name}", path)
+    back = spark.read.parquet(path)
+    counts[name] = back.count()
+    return back
 
 
 def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str = "roster_") -> DataFrame:
@@ -197,7 +197,7 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
     published["professional_addresses"] = _publish(spark, claim, out, "professional_addresses", catalog_prefix,
                                                    counts)
 
-    # 7. Report: row counts gathered while writing.
+    # 7. Report: row counts of the written tables.
     return spark.createDataFrame(list(counts.items()), "table string, rows bigint")
 
 

@@ -11,7 +11,7 @@ import os
 import re
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,14 +59,13 @@ def compact_table(spark: SparkSession, src: str | DataFrame, dst: str, files: in
 
     Differently shaped source files are read with ``mergeSchema``.  The rows
     are spread evenly by a round-robin shuffle so the ``files`` writers get
-    equal shares.  Input rows are counted while writing; output rows from the
-    written files' metadata.  Returns both counts and the file count.
+    equal shares.  Returns input and output row counts (a Parquet count reads
+    only file footers) and the file count.
     """
     df = src if isinstance(src, DataFrame) else spark.read.option("mergeSchema", True).parquet(src)
-    seen = Observation("compaction_input")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).repartition(files).write.mode("overwrite").parquet(dst)
+    df.repartition(files).write.mode("overwrite").parquet(dst)
     back = spark.read.parquet(dst)
-    return {"input_rows": seen.get["rows"], "output_rows": back.count(), "output_files": len(back.inputFiles())}
+    return {"input_rows": df.count(), "output_rows": back.count(), "output_files": len(back.inputFiles())}
 
 
 class VersionedTable:
