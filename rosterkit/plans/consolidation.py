@@ -34,7 +34,8 @@ from rosterkit.operators.entities import billing_rows, unify_entities
 from rosterkit.operators.merge import merge_versions
 from rosterkit.operators.ranking import newest_delivery
 from rosterkit.operators.shaping import identifier_rules, quarantine
-from rosterkit.plans.entities import address_sources
+from rosterkit.operators.enrich import enrich_from_registry
+from rosterkit.plans.entities import layout_addresses
 from rosterkit.plans.merging import (FACILITY_KEY, FACILITY_RULES, PROFESSIONAL_KEY, PROFESSIONAL_RULES,
                                      PROFESSIONAL_V5_KEY, facility_v5_view, facility_v6_view, professional_view)
 from rosterkit.plans.profiles import LAYOUTS, npi_column
@@ -168,7 +169,7 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
 
     # 4. Address master.
     master = read_table(spark, root, "address_master")
-    sources = address_sources(spark, root)
+    sources = layout_addresses(staged)
     published["address_master"] = _publish(spark, extend_address_master(master, sources), out, "address_master",
                                            catalog_prefix, counts)
     master2 = published["address_master"]
@@ -185,10 +186,8 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
 
     # 6. Providers, billing, registry flags.
     providers = unify_entities(dd["professional_v5"], dd["facility_v6"], master2)
-    registry = read_table(spark, root, "provider_registry").select(F.col("npi").alias("plbt_npi"),
-                                                                   F.lit(True).alias("in_registry"))
-    providers = providers.join(registry, "plbt_npi", "left").withColumn(
-        "in_registry", F.coalesce(F.col("in_registry"), F.lit(False)))
+    providers = enrich_from_registry(providers, read_table(spark, root, "provider_registry"), {},
+                                     key="plbt_npi", found="in_registry", spread=("filename", "row_in_file"))
     published["providers"] = _publish(spark, providers, out, "providers", catalog_prefix, counts)
     published["billing"] = _publish(spark, billing_rows(dd["professional_v6"], dd["facility_v6"], master2), out,
                                     "billing", catalog_prefix, counts)
