@@ -60,3 +60,20 @@ def test_ingest_files_from_a_folder(spark, tmp_path):
     rows = ingest_files(spark, root).orderBy("row_in_file").collect()
     assert [(r["file_path"], r["row_in_file"], r["layout"], r["fields"]["last_name"]) for r in rows] == [
         ("/TP1/a.csv", 1, "professional", "Lee"), ("/TP1/a.csv", 3, "professional", "Kim")]
+
+
+def test_ingest_new_files_skips_loaded(spark, tmp_path):
+    from rosterkit.sources.ingest import ingest_new_files, list_files
+
+    root = str(tmp_path / "landing")
+    os.makedirs(root + "/TP1")
+    # Made-up roster files.
+    for name, body in (("a.csv", "NPI,Last Name\n1,Lee\n"), ("b.csv", "NPI,Last Name\n2,Kim\n3,Ito\n")):
+        with open(f"{root}/TP1/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    listing = list_files(spark, root)
+    assert sorted(r["file_path"] for r in listing.collect()) == ["/TP1/a.csv", "/TP1/b.csv"]
+    loaded = listing.where("file_path = '/TP1/a.csv'").select("file_path", "modtime")
+    rows = ingest_new_files(spark, root, loaded).collect()
+    assert sorted(r["fields"]["last_name"] for r in rows) == ["Ito", "Kim"]
+    assert ingest_new_files(spark, root, listing.select("file_path", "modtime")) is None
