@@ -87,7 +87,7 @@ def fold_fields(rows: DataFrame, fields: Mapping[str, Sequence[str]]) -> list:
 
 def tag_new_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Parsed rows of new files with their file's header names attached."""
-    names = headers.select(*ing.FILE_KEY, F.col("names").alias("__names"))
+    names = headers.where(~F.col("fused")).select(*ing.FILE_KEY, F.col("names").alias("__names"))
     return rows.join(names, list(ing.FILE_KEY))
 
 

@@ -95,8 +95,8 @@ def _expected():
         plain_names = [_snake(r) for r in raw]
         names = _names(raw)
         if len(plain_names) < 2:
-            layout = "unknown"
-        elif {"facility_name_dba", "facility_name"} & set(plain_names):
+            continue  # a fused header: the file is reported, not loaded
+        if {"facility_name_dba", "facility_name"} & set(plain_names):
             layout = "facility"
         elif {"provider_npi", "npi"} & set(plain_names):
             layout = "professional"
