@@ -38,3 +38,13 @@ def test_dedup_limits_before_the_shuffle(spark, sf_tiny):
 def test_rank_spreads_a_hot_key(spark, sf_tiny):
     plan = _plan(lookup.rank_within(spark, sf_tiny))
     assert "rangepartitioning(provider_npi" in plan
+
+
+def test_numbering_reuses_its_shuffle(spark, sf_tiny):
+    from rosterkit.session import read_table
+
+    df = lookup.lookup_rank(read_table(spark, sf_tiny, "professional_v5"), read_table(spark, sf_tiny, "npi_lookup"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("rangepartitioning(") == 1
