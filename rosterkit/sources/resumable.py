@@ -15,6 +15,7 @@ part.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from typing import Callable
 
@@ -39,13 +40,18 @@ def committed_files(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
-    """Rows of committed batches only."""
+    """Rows of files recorded as committed by the batch that wrote them.
+
+    Matching on the file as well as the batch keeps a batch whose commit
+    records were only partly written from counting the files it did not
+    record; those files are ingested again by the next run.
+    """
     data = _read_or_none(spark, os.path.join(target, "data"))
     commits = committed_files(spark, target)
     if data is None or commits is None:
         return None
-    done = commits.select("batch_id").distinct()
-    return data.join(done, "batch_id", "left_semi").drop("batch_id")
+    done = commits.select("batch_id", *FILE_KEY).distinct()
+    return data.join(done, ["batch_id", *FILE_KEY], "left_semi").drop("batch_id")
 
 
 def ingest_resumable(spark: SparkSession, lines: DataFrame, target: str, batches: int = 4,
@@ -68,7 +74,7 @@ def ingest_resumable(spark: SparkSession, lines: DataFrame, target: str, batches
     staged = _read_or_none(spark, stage_path)
     if staged is None:  # every file is already committed
         return read_ingested(spark, target)
-    present = {r["bucket"] for r in staged.select("bucket").distinct().collect()}
+    present = {int(m.group(1)) for f in staged.inputFiles() for m in [re.search(r"/bucket=([0-9]+)/", f)] if m}
     for b in range(batches):
         if b not in present:
             continue
