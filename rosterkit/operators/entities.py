@@ -112,7 +112,8 @@ def upsert_providers(current: DataFrame, source: DataFrame) -> DataFrame:
     cond = (F.col("plt_npi").eqNullSafe(F.col("__s_npi")) & F.col("tpid").eqNullSafe(F.col("__s_tpid"))
             & F.col("__t_tin_key").eqNullSafe(F.col("__s_tin_key")))
     j = tgt.join(src, cond, "left")
-    newer = F.col("__s_tf").isNotNull() & (F.col("meta_time_folder").isNull() | (F.col("__s_tf") > F.col("meta_time_folder")))
+    target_tf = F.col("meta_time_folder")
+    newer = F.col("__s_tf").isNotNull() & (target_tf.isNull() | (F.col("__s_tf") > target_tf))
     updated = j.select(
         *[F.col(c) for c in CURRENT_COLUMNS if c not in ("meta_time_folder", "meta_modtime")],
         F.when(newer, F.col("__s_tf")).otherwise(F.col("meta_time_folder")).alias("meta_time_folder"),
