@@ -38,3 +38,25 @@ def test_spread_keys_are_distinct_and_match_nothing(spark):
     assert keys.where(~F.col("s").startswith("\u0000")).count() == 0
     kept = spark.createDataFrame([("a", 1)], "k string, id long").select(spread_null_key(F.col("k"), F.col("id")))
     assert kept.first()[0] == "a"
+
+
+def test_extend_master_keeps_ids_and_adds_new(spark):
+    from rosterkit.functions.addresses import PRACTICE
+    from rosterkit.operators.addresses import MASTER_COLUMNS, address_candidates, extend_address_master
+
+    master = spark.createDataFrame([("1 A||C|S|Z", "old-id", "1 A", None, "C", "S", "Z", "u", "2019")],
+                                   ", ".join(f"{c} string" for c in MASTER_COLUMNS))
+    cols = [PRACTICE.line1, PRACTICE.line2, PRACTICE.city, PRACTICE.state, PRACTICE.zip_code, "time_folder"]
+    # Made-up roster addresses.
+    roster = spark.createDataFrame([("1 a ", None, "c", "s", "z", "2020"), ("2 B.", "", "c", "s", "12345-6789", "2021"),
+                                    ("2 b.", None, "C", "S", "12345-6789", None), ("  ", None, "c", "s", "z", "2020"),
+                                    ("2 B.", None, "C", "S", "12345-6789", "2019")],
+                                   ", ".join(f"{c} string" for c in cols))
+    out = {r["crosswalk_address"]: r for r in
+           extend_address_master(master, {"roster": address_candidates(roster, PRACTICE)}).collect()}
+    assert set(out) == {"1 A||C|S|Z", "2 B.||C|S|12345-6789"}
+    assert out["1 A||C|S|Z"]["golden_address_id"] == "old-id"
+    new = out["2 B.||C|S|12345-6789"]
+    assert new["golden_address_id"] == hashlib.sha256("2 B||C|S|12345".encode("utf-8")).hexdigest()
+    assert (new["address_line1"], new["address_line2"], new["zip_code"]) == ("2 B.", None, "12345-6789")
+    assert new["first_time_folder"] == "2019" and new["legacy_ulid"] is None
