@@ -34,7 +34,7 @@ def npi_is_valid(c: Column) -> Column:
     digits: from the right, every second digit is doubled (minus 9 above 9).
     """
     full = F.concat(F.lit("80840"), c)
-    digits = F.transform(F.split(F.reverse(full), ""), lambda d: d.cast("int"))
+    digits = F.transform(F.split(F.reverse(full), ""), lambda d: d.try_cast("int"))
     weighted = F.transform(
         digits,
         lambda d, i: F.when(i % 2 == 1, F.when(d * 2 > 9, d * 2 - 9).otherwise(d * 2)).otherwise(d),
