@@ -77,3 +77,13 @@ def test_ingest_new_files_skips_loaded(spark, tmp_path):
     rows = ingest_new_files(spark, root, loaded).collect()
     assert sorted(r["fields"]["last_name"] for r in rows) == ["Ito", "Kim"]
     assert ingest_new_files(spark, root, listing.select("file_path", "modtime")) is None
+
+
+def test_ingest_files_with_windows_line_endings(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    os.makedirs(root + "/TP2")
+    # A made-up roster file written with Windows line endings.
+    with open(root + "/TP2/w.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("NPI,Last Name\r\n1234567893,Lee\r\n")
+    rows = ingest_files(spark, root).collect()
+    assert [(r["row_in_file"], r["fields"]) for r in rows] == [(1, {"npi": "1234567893", "last_name": "Lee"})]
