@@ -61,15 +61,24 @@ def unique_names(names: Column) -> Column:
     """Make an array of names unique.
 
     An empty name becomes ``unnamed_<1-based position>``; the second, third ...
-    use of a name gets ``1``, ``2`` ... appended.  Runs inside one row, so a
-    header never needs a shuffle.
+    use of a name gets ``1``, ``2`` ... appended.  Should that still repeat a
+    name (``npi, npi, npi1``), the later one also gets ``_<position>``.  Runs
+    inside one row, so a header never needs a shuffle.
     """
+    def seen_before(arr: Column, n: Column, i: Column) -> Column:
+        return F.size(F.filter(F.slice(arr, 1, i), lambda x: x == n))
+
     filled = F.transform(names, lambda n, i: F.when(n == "", F.concat(F.lit("unnamed_"), (i + 1).cast("string")))
                          .otherwise(n))
-    return F.transform(
+    numbered = F.transform(
         filled,
-        lambda n, i: F.when(F.size(F.filter(F.slice(filled, 1, i), lambda x: x == n)) == 0, n)
-        .otherwise(F.concat(n, F.size(F.filter(F.slice(filled, 1, i), lambda x: x == n)).cast("string"))),
+        lambda n, i: F.when(seen_before(filled, n, i) == 0, n)
+        .otherwise(F.concat(n, seen_before(filled, n, i).cast("string"))),
+    )
+    return F.transform(
+        numbered,
+        lambda n, i: F.when(seen_before(numbered, n, i) == 0, n)
+        .otherwise(F.concat(n, F.lit("_"), (i + 1).cast("string"))),
     )
 
 

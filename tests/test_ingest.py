@@ -144,3 +144,13 @@ def test_incremental_skips_loaded_files(spark):
                                    "file_path string, modtime long")
     new = ing.new_file_lines(lines, loaded)
     assert sorted({r["file_path"][-5:] for r in new.collect()}) == ["b.csv", "c.csv", "d.csv"]
+
+
+def test_names_stay_unique_when_numbering_collides(spark):
+    df = spark.createDataFrame([(["npi", "npi", "npi1", ""],)], "r array<string>")
+    got = df.select(unique_names(F.col("r")).alias("n")).first()["n"]
+    assert got == ["npi", "npi1", "npi1_3", "unnamed_4"]
+    lines = spark.createDataFrame([("/f", 1, 1, "NPI,npi,NPI1"), ("/f", 1, 2, "a,b,c")],
+                                  "file_path string, modtime long, line_no int, line string")
+    row = ing.ingest_lines(lines).first()
+    assert row["fields"] == {"npi": "a", "npi1": "b", "npi1_3": "c"}
