@@ -1,14 +1,12 @@
-"""Connected components of a two-sided graph (e.g. NPIs linked by shared TINs).
-
-Label propagation with DataFrames: every left node starts labelled with its
-own ID; each round, a right node takes the smallest label among its left
-nodes, then each left node takes the smallest label among its right nodes,
-and finally the label of its label (pointer jumping, since labels are left
-node IDs), which makes long chains settle in a logarithmic number of rounds.
-Labels only decrease, and the loop stops when a round changes nothing.  Each
-round is three joins and two ``min`` aggregations (partial aggregation keeps a
-hub node with many edges cheap), and the labels are checkpointed to the
-session's checkpoint folder so the plan does not grow with the rounds.
+"""Connected components of graphs held as tables of links.
+
+The graph shrinks until no link is left.  In each round every node moves to the
+neighbour that comes first in a random order, links follow their nodes, and links
+within one node vanish; a chain or a hub of any size is gone after a logarithmic
+number of rounds.  The moves of each round are written to the session's scratch
+folder, then followed backwards to give every node its component.  Minima are
+aggregated before they are shuffled and every join is a plain inner join, so Spark
+can split the rows of a hub over several tasks.
 """
 
 from __future__ import annotations
@@ -16,33 +14,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.session import ensure_checkpoint_dir
+from rosterkit.session import stored
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Per node of ``links``: ``node`` and ``component``, the smallest node it is linked with.
+
+    A link with a NULL end is ignored; a link of a node with itself only names the node.
+    """
+    pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
+    nodes = pairs.select("a").union(pairs.select("b")).distinct()
+    edges = stored(pairs.union(pairs.select("b", "a")).where("a <> b").distinct(), "links")
+    moves = []
+    while not edges.isEmpty():
+        turn = F.lit(len(moves))
+        first = F.min_by("b", F.xxhash64("b", turn)).alias("b")
+        own = F.xxhash64("a", turn)
+        move = edges.groupBy("a").agg(first).select(
+            "a", F.when(F.xxhash64("b", turn) < own, F.col("b")).otherwise(F.col("a")).alias("to"))
+        moves.append(stored(move, "moves"))
+        moved = edges.join(moves[-1], "a").select(F.col("to").alias("from"), F.col("b").alias("a"))
+        edges = stored(moved.join(moves[-1], "a").select(F.col("from").alias("a"), F.col("to").alias("b"))
+                       .where("a <> b").distinct(), "links")
+    if not moves:
+        return nodes.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    ends = moves.pop()
+    while moves:
+        later = ends.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        ends = moves.pop().join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to"))
+    ends = stored(ends, "components")
+    smallest = ends.groupBy("to").agg(F.min("a").alias("component"))
+    found = ends.join(smallest, "to").select("a", "component")
+    return nodes.join(found, "a", "left").select(F.col("a").alias("node"), F.coalesce("component", "a").alias("component"))
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Per left node: ``component_id`` (smallest left ID of its component) and ``component_size``.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of a two-sided graph, such as NPIs linked by shared TINs.
 
-    ``edges`` holds (left, right) pairs; NULLs on either side are ignored.
+    ``edges`` holds (left, right) pairs; NULLs on either side are ignored.  Per left node:
+    ``component_id`` (smallest left node of its component) and ``component_size`` (left nodes).
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(left).alias("__l"), F.col(right).alias("__r")).dropna().distinct()
-    e = e.checkpoint()
-    labels = e.select("__l").distinct().withColumn("__label", F.col("__l")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, "__l").groupBy("__r").agg(F.min("__label").alias("__rl"))
-        spread = e.join(right_labels, "__r").groupBy("__l").agg(F.min("__rl").alias("__label"))
-        parents = spread.select(F.col("__l").alias("__label"), F.col("__label").alias("__parent"))
-        new_labels = (spread.join(parents, "__label", "left")
-                      .select("__l", F.least(F.col("__label"), F.coalesce(F.col("__parent"), F.col("__label")))
-                              .alias("__label"))
-                      .checkpoint())
-        changed = (new_labels.join(labels.withColumnRenamed("__label", "__old"), "__l")
-                   .where(F.col("__label") != F.col("__old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("__label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return labels.join(sizes, "__label").select(
-        F.col("__l").alias(left), F.col("__label").alias("component_id"), "component_size")
+    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna().distinct()
+    hubs = pairs.groupBy("r").agg(F.min("l").alias("hub"))  # linking all to one is enough
+    found = linked_components(pairs.join(hubs, "r"), "l", "hub")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias(left), F.col("component").alias("component_id"), "component_size")

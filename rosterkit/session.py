@@ -50,6 +50,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the scratch folder and read it back.
+
+    Later steps start from files that survive a lost executor instead of repeating the work.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     sc = spark.sparkContext
