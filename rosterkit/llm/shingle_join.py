@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.llm.packed import dealt, gathered, packed_rows
 from rosterkit.llm.wordhash import shingle_sets
 from rosterkit.operators.graph import linked_components
 from rosterkit.session import read_table, stored
@@ -52,36 +53,6 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_code", "n_shingles", "node"])
 
 
-def _dealt(part: np.ndarray, parts: int, nodes: np.ndarray, sizes: np.ndarray, owner: np.ndarray,
-           *values: np.ndarray) -> Iterator[tuple]:
-    """Rows (part, nodes, their set sizes, how many values each has here, the values) as packed arrays.
-
-    ``part`` and ``owner`` (an index into ``nodes``, ascending) belong to the values.
-    """
-    order = np.argsort(part, kind="stable")
-    part, owner, values = part[order], owner[order], [v[order] for v in values]
-    edge = np.searchsorted(part, np.arange(parts + 1))
-    for p in np.flatnonzero(np.diff(edge)).tolist():
-        a, b = edge[p], edge[p + 1]
-        here, counts = np.unique(owner[a:b], return_counts=True)
-        yield (p, nodes[here].tobytes(), sizes[here].tobytes(), counts.astype(np.int32).tobytes(),
-               *(v[a:b].tobytes() for v in values))
-
-
-def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, pa.int32() if k == 0 else pa.binary()) for k, c in enumerate(zip(*rows))], names=names)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], kinds: tuple) -> list[np.ndarray]:
-    """The packed columns of all batches, each as one array."""
-    found = [[] for _ in kinds]
-    for batch in batches:
-        for k in range(len(kinds)):
-            found[k] += batch.column(k + 1).to_pylist()
-    return [np.frombuffer(b"".join(f), kind) for f, kind in zip(found, kinds)]
-
-
 def _tokens_by_hash(parts: int):
     """Deal each distinct set's shingles to ``parts`` tasks by their leading bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +64,7 @@ def _tokens_by_hash(parts: int):
                 tokens = np.concatenate(list(sets.values()))
                 part = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.uint16)
                 owner = np.repeat(np.arange(len(nodes)), sizes)
-                yield _packed(list(_dealt(part, parts, nodes, sizes, owner, tokens)), TOKEN_COLUMNS)
+                yield packed_rows(list(dealt(part, parts, owner, (nodes, sizes), tokens)), TOKEN_COLUMNS)
     return run
 
 
@@ -103,7 +74,7 @@ TOKEN_COLUMNS = ["part", "nodes", "sizes", "counts", "tokens"]
 def _shared_tokens(parts: int):
     """Of a range of shingles, keep those of several nodes, with their number of nodes; deal them by node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, sizes, counts, tokens = _gathered(batches, (np.int64, np.int32, np.int32, np.uint64))
+        nodes, sizes, counts, tokens = gathered(batches, (np.int64, np.int32, np.int32, np.uint64))
         if not len(nodes):
             return
         once = np.zeros(len(nodes), bool)
@@ -120,14 +91,14 @@ def _shared_tokens(parts: int):
         owner = np.repeat(np.arange(len(nodes)), counts)[shared]
         if len(owner):
             part = (nodes.astype(np.uint64) % np.uint64(parts)).astype(np.uint16)[owner]
-            yield _packed(list(_dealt(part, parts, nodes, sizes, owner, tokens[shared], common[shared])),
+            yield packed_rows(list(dealt(part, parts, owner, (nodes, sizes), tokens[shared], common[shared])),
                           [*TOKEN_COLUMNS, "common"])
     return run
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Nodes with enough shared shingles for a link: their shared shingles, and the rare ones among them."""
-    nodes, sizes, counts, tokens, common = _gathered(batches, (np.int64, np.int32, np.int32, np.uint64, np.int32))
+    nodes, sizes, counts, tokens, common = gathered(batches, (np.int64, np.int32, np.int32, np.uint64, np.int32))
     names, first, entry = np.unique(nodes, return_index=True, return_inverse=True)
     size = sizes[first]
     shared = np.bincount(entry, counts, len(names)).astype(np.int64)
