@@ -22,7 +22,7 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     A link with a NULL end is ignored; a link of a node with itself only names the node.
     """
-    pairs = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
+    pairs = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna(), "pairs")
     nodes = pairs.select("a").union(pairs.select("b")).distinct()
     edges = stored(pairs.union(pairs.select("b", "a")).where("a <> b").distinct(), "links")
     moves = []
