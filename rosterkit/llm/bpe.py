@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from rosterkit.session import read_table
 
 CACHE_WORDS = 350_000
-ROWS_PER_STEP = 512
+ROWS_PER_STEP = 1000
 NO_MERGE = 1 << 40
 
 # Contractions, then letters, digits and other signs each with an optional leading space, then white space.
@@ -40,6 +40,27 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+@lru_cache(maxsize=1)
+def spellings(definition: str) -> dict[int, bytes]:
+    """The bytes of each token id, special tokens included."""
+    spec, letters = json.loads(definition), _byte_letters()
+    return {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()} | {
+        t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def decode_ids(ids: list[int], spelling: dict[int, bytes]) -> str:
+    """The text of a token sequence; bytes that aren't UTF-8 become U+FFFD."""
+    return b"".join(map(spelling.__getitem__, ids)).decode("utf-8", "replace")
+
+
+def _by_word(found: list[tuple[np.ndarray, np.ndarray]], words: int) -> list[list[int]]:
+    """Gather (word, token) arrays, in the order of each word's tokens, into one list for each word."""
+    word, ids = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    ids = ids[np.argsort(word, kind="stable")].tolist()
+    ends = np.cumsum(np.bincount(word, minlength=words)).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Codec:
     """Encodes and decodes like the ``tokenizers`` library does with the same vocabulary file.
 
@@ -50,19 +71,23 @@ class Codec:
         spec = json.loads(definition)
         letters = _byte_letters()
         spell = lambda token: bytes(letters[c] for c in token)
-        self.ids = {spell(token): i for token, i in spec["model"]["vocab"].items()}
-        self.spelling = {i: token for token, i in self.ids.items()}
+        self.spelling = spellings(definition)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.spelling |= {i: content.encode() for content, i in self.special.items()}
+        self.ids = {token: i for i, token in self.spelling.items() if i not in self.special.values()}
         merges = [(spell(a), spell(b)) for a, b in spec["model"]["merges"]]
         pairs = np.array([self.ids[a] << 20 | self.ids[b] for a, b in merges] + [1 << 62])
         order = np.argsort(pairs)
         self.merge_pairs, self.merge_ranks = pairs[order], order
         self.merge_results = np.array([self.ids[a + b] for a, b in merges] + [0])[order]
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)])
-        self.reach: dict[bytes, int] = {}  # length of the longest token by its first three bytes
+        # A trie of all tokens: sorted edges (node, byte), the nodes they lead to, and the token that ends at a node.
+        nodes: dict[bytes, int] = {b"": 0}
         for token in self.ids:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+            for i in range(1, len(token) + 1):
+                nodes.setdefault(token[:i], len(nodes))
+        edges = sorted((nodes[p[:-1]] << 8 | p[-1], n) for p, n in nodes.items() if p)
+        self.edges, self.targets = (np.array(x) for x in zip(*edges, (1 << 62, 0)))
+        self.node_tokens = np.array([self.ids.get(p, -1) for p in nodes])
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.split_any = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
         # Up to this code point the letter and digit classes are the same in every Unicode version; only
@@ -101,22 +126,29 @@ class Codec:
                 ids[hits] = self.merge_results[at[hits]]
                 ended[hits + 1] = True
             ids, word = ids[~ended], word[~ended]
-        word, ids = (np.concatenate([d[k] for d in done]) for k in (0, 1))
-        order = np.argsort(word, kind="stable")
-        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        ids = ids[order].tolist()
-        return [ids[a:b] for a, b in zip([0, *ends], ends)]
-
-    def proposed(self, word: bytes) -> list[int]:
-        """Greedy longest matches from the left."""
-        out, at, end, ids, reach = [], 0, len(word), self.ids, self.reach
-        while at < end:
-            stop = at + reach.get(word[at:at + 3], 2)
-            while (token := ids.get(word[at:stop])) is None:
-                stop -= 1
-            out.append(token)
-            at += len(word[at:stop])
-        return out
+        return _by_word(done, len(words))
+
+    def proposed(self, words: list[bytes]) -> list[list[int]]:
+        """Greedy longest matches from the left, all words at once: each step reads one more byte of every word."""
+        data = np.frombuffer(b"".join(words) + b"\0", np.uint8).astype(np.int64)
+        ends = np.cumsum(list(map(len, words)))
+        word = np.flatnonzero(np.diff(np.r_[0, ends]))
+        at = np.r_[0, ends][word]
+        node, token, after = np.zeros_like(at), np.zeros_like(at), at.copy()  # the longest token so far, and its end
+        found = []
+        while len(word):
+            key = node << 8 | data[at]
+            edge = np.searchsorted(self.edges, key)
+            goes = (self.edges[edge] == key) & (at < ends[word])
+            node = np.where(goes, self.targets[edge], 0)
+            at = at + goes
+            matched = goes & (self.node_tokens[node] >= 0)
+            token, after = np.where(matched, self.node_tokens[node], token), np.where(matched, at, after)
+            found.append((word[~goes], token[~goes]))
+            at = np.where(goes, at, after)
+            left = goes | (after < ends[word])
+            word, at, node, token, after = word[left], at[left], node[left], token[left], after[left]
+        return _by_word(found, len(words))
 
     def _judged(self, pairs: np.ndarray) -> np.ndarray:
         """For each pair code, whether BPE leaves its two tokens side by side."""
@@ -136,7 +168,9 @@ class Codec:
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word (a word as the split pattern cuts it)."""
-        out = [self.proposed(w) for w in words]
+        if not words:
+            return []
+        out = self.proposed(words)
         many = [i for i, ids in enumerate(out) if len(ids) > 1]
         if many:
             flat = np.fromiter((t for i in many for t in out[i]), np.int64)
@@ -193,10 +227,6 @@ class Codec:
         self._learn(p for pieces in cut for p in pieces)
         return [b"".join(map(self.seen.__getitem__, pieces)) for pieces in cut]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a token sequence; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
@@ -239,11 +269,12 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", text: str
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        spelling = spellings(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_PER_STEP):
                 batch = whole.slice(at, ROWS_PER_STEP)
-                found = [codec.decode(row.values.to_pylist() if row.is_valid else []) for row in batch.column(len(kept))]
+                found = [decode_ids(row.values.to_pylist() if row.is_valid else [], spelling)
+                         for row in batch.column(len(kept))]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
 
     return tokens.select(*[F.col(f"`{c}`") for c in (*kept, ids)]).mapInArrow(run, schema)
