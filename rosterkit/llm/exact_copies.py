@@ -110,9 +110,9 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add text_sha256, keep_id, group_size and kept to every row of ``docs``, replacing columns of these names.
+    """Add text_sha256, keep_id, group_size and kept to every row of ``docs``.
 
-    Of equal texts the row with the largest id is kept; if several rows share that id, one of them is.
+    Columns of these names, or named keepers, are replaced.  Of equal texts the row with the largest id is kept; if several rows share that id, one of them is.
     """
     index = build_index(docs, doc_id, text)
     added = ("text_sha256", "keep_id", "group_size", "kept", "keepers")
@@ -140,4 +140,5 @@ def copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    return mark_copies(docs).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return mark_copies(rows).where("kept").select("row.*")

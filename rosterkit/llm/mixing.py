@@ -104,12 +104,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share a doc_id, source and size are taken alike.
     """
-    sized = docs.withColumn("mix_size", word_count(F.col("text")))
-    copies = (mix_sources(sized.select("doc_id", "source", F.col("mix_size").alias("size")))
-              .groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")))
-    taken = copies.where("copies > 0").select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_words"), "copies")
-    same = (F.col("doc_id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source"))
-            & (F.col("mix_size") == F.col("mix_words")))
-    return (sized.join(taken, same).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    taken = (mix_sources(sized.select("doc_id", "source", "size")).groupBy("doc_id", "source", "size")
+             .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("doc_id", "source", "size")]
+    return (sized.alias("d").join(taken.alias("t"), same)
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

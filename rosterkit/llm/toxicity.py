@@ -67,8 +67,10 @@ class ToxicityModel:
         return 1.0, math.log1p(saved), math.log1p(len(cut))
 
     def score(self, text: str | None) -> float:
-        """0 to 1; from 0.5 on a text counts as toxic."""
-        return _logistic(float(np.dot(self.evidence(text), self.weights)))
+        """0 to 1; from 0.5 on a text counts as toxic, which takes at least one byte of evidence."""
+        evidence = self.evidence(text)
+        weighed = float(np.dot(evidence, self.weights))
+        return float(_logistic(weighed if evidence[1] else min(weighed, -1.0)))
 
 
 def _logistic(x: np.ndarray | float) -> np.ndarray | float:
@@ -109,7 +111,9 @@ def _telling(ordinary: list[str], toxic: list[str]) -> bytes:
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the dictionaries on two thirds of the texts and the logistic curve on the others."""
-    rest = np.arange(len(texts)) % 3 == 2
+    rest = np.zeros(len(texts), bool)
+    for label in (0, 1):
+        rest[np.flatnonzero(np.array(toxic) == label)[2::3]] = True
     rows = [[t for t, y, r in zip(texts, toxic, rest) if not r and y == label] for label in (0, 1)]
     if not all(rows):
         return ToxicityModel(b"", b"")

@@ -1,11 +1,12 @@
 """Document fingerprints whose agreement estimates generalised Jaccard similarity.
 
 The terms of a text are its words, weighted by how often they occur.  Consistent weighted
-sampling draws, from gamma and uniform variates that depend on the term alone, one weighted
+sampling draws, from gamma and uniform variates that depend on term and bin alone, one weighted
 term for each of ``SAMPLES`` bins; two texts draw the same one with the probability of their
-generalised Jaccard similarity (sum of the lesser weights over sum of the greater).  Terms
-are dealt over the bins by hash, so each is evaluated once.  Everything is DataFrame
-functions, and all terms of a text stay in the task that holds the text.
+generalised Jaccard similarity (sum of the lesser weights over sum of the greater).  The
+occurrences of a term are dealt over the bins by hash of term and count, so bins weigh about
+the same, and common occurrences of two texts share a bin.  Everything is DataFrame functions,
+and all terms of a text stay in the task that holds the text.
 """
 
 from __future__ import annotations
@@ -42,13 +43,17 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", clustere
         rows = rows.repartition(*keys)
     terms = (rows.select(*keys, F.explode("words").alias("word"))
              .select(*keys, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
-             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("weight")))
-    r, c = _gamma(F.xxhash64("term", F.lit(1))), _gamma(F.xxhash64("term", F.lit(2)))
-    beta = _uniforms(F.xxhash64("term", F.lit(3)))[0]
-    drawn = (terms.select(*keys, "term", F.ln(F.col("weight").cast("double")).alias("log_weight"), r.alias("r"),
+             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("weight"))
+             .select(*keys, "term", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("nth"))
+             .select(*keys, "term", F.when(F.col("term").isNotNull(), F.pmod(F.xxhash64("term", "nth"), F.lit(SAMPLES)))
+                     .cast("int").alias("bin"))
+             .groupBy(*keys, "term", "bin").agg(F.count(F.lit(1)).alias("weight")))
+    r, c = _gamma(F.xxhash64("term", "bin", F.lit(1))), _gamma(F.xxhash64("term", "bin", F.lit(2)))
+    beta = _uniforms(F.xxhash64("term", "bin", F.lit(3)))[0]
+    drawn = (terms.select(*keys, "term", "bin", F.ln(F.col("weight").cast("double")).alias("log_weight"), r.alias("r"),
                           c.alias("c"), beta.alias("beta"))
              .withColumn("step", F.floor(F.col("log_weight") / F.col("r") + F.col("beta")))
-             .select(*keys, F.pmod("term", F.lit(SAMPLES)).cast("int").alias("bin"),
+             .select(*keys, "bin",
                      F.xxhash64("term", "step").bitwiseAND(F.lit(16**CODE_DIGITS - 1)).alias("code"),
                      (F.ln("c") - F.col("r") * (F.col("step") - F.col("beta") + 1)).alias("rank")))
     samples = drawn.groupBy(*keys, "bin").agg(F.min_by("code", "rank").alias("code"))
