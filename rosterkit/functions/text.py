@@ -24,7 +24,9 @@ def _field_regex(sep: str, quote: str) -> str:
     # starts with a separator and is never empty.
     s = re.escape(sep)
     q = re.escape(quote)
-    return f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
+    # Possessive repeats need no stack, whatever the length of a field.  A doubled quote belongs to the
+    # field only if a quote that can close it follows.
+    return f"{s}({q}(?:[^{q}]++|{q}{q}(?=[^{q}]*+{q}))*+{q}|[^{s}]*+)"
 
 
 def split_delimited(line: Column, sep: str = ",", quote: str = '"', empty_as_null: bool = True) -> Column:

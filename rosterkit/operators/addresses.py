@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rosterkit.functions.addresses import (AddressRole, crosswalk_key, golden_id, role_crosswalk,
                                            tidy_part)
 from rosterkit.functions.text import is_blank
-from rosterkit.session import broadcast_if_small
 
 MASTER_COLUMNS = ("crosswalk_address", "golden_address_id", "address_line1", "address_line2", "city",
                   "state", "zip_code", "legacy_ulid", "first_time_folder")
@@ -35,7 +34,7 @@ def attach_address_ids(df: DataFrame, master: DataFrame, roles: Sequence[Address
     comes from the master row with that crosswalk (left join: the row count
     never changes, the master being unique on its crosswalk).
     """
-    m = broadcast_if_small(master.select("crosswalk_address", "golden_address_id"))
+    m = master.select("crosswalk_address", "golden_address_id")
     spread_cols = [F.col(c) for c in (spread or df.columns)]
     out = df
     for role in roles:

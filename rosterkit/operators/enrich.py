@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rosterkit.operators.addresses import spread_null_key
 from rosterkit.operators.ranking import latest_per_key
-from rosterkit.session import broadcast_if_small
 
 
 def request_created(c: Column) -> Column:
@@ -33,13 +32,11 @@ def attach_request_metadata(df: DataFrame, requests: DataFrame, key: str = "file
     """Each row of ``df`` with its file's latest submission record (NULLs when none).
 
     Adds request_id, roster_type, roster_format (lower case), execution_status
-    and request_created.  The latest records are one row per file, broadcast
-    when proven small.
+    and request_created.  The latest records are one row per file.
     """
     latest = latest_requests(requests).select(
         F.col("file_name").alias("__req_file"), "request_id", "roster_type",
         F.lower("roster_format").alias("roster_format"), "execution_status", "request_created")
-    latest = broadcast_if_small(latest)
     return df.join(latest, df[key] == latest["__req_file"], "left").drop("__req_file")
 
 
@@ -54,7 +51,6 @@ def enrich_from_registry(df: DataFrame, registry: DataFrame, columns: Mapping[st
     reg = registry.select(F.col(registry_key).alias("__reg_key"),
                           *[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in columns.items()],
                           F.lit(True).alias("__found"))
-    reg = broadcast_if_small(reg)
     spread_cols = [F.col(c) for c in (spread or df.columns)]
     keyed = df.withColumn("__join_key", spread_null_key(F.col(key), *spread_cols))
     joined = keyed.join(reg, keyed["__join_key"] == reg["__reg_key"], "left")

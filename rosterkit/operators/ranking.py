@@ -4,8 +4,8 @@ Roster tables hold hot keys: one placeholder NPI can carry a tenth of all rows
 or more.  A plain ``row_number()`` window sends every row of a key to one task,
 so :func:`number_within` spreads each key over several tasks first:
 
-1. range-partition on (key, order): a large key is cut into contiguous slices
-   that land in consecutive partitions;
+1. range-partition on (key, order) and write the rows with their partition's
+   number: a large key is cut into contiguous slices in consecutive partitions;
 2. number rows within (partition, key) with an ordinary window - every window
    group is now at most one slice;
 3. add, for a key continuing from earlier partitions, the row count of those
@@ -25,6 +25,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterkit.session import stored
+
 ColumnLike = str | Column
 
 
@@ -46,8 +48,9 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike
     order_cols = [_col(o) for o in order]
     part = "__slice"
     local = "__local"
-    ranged = (df.repartitionByRange(n, *key_cols, *order_cols)
-              .withColumn(part, F.spark_partition_id()))
+    # Written once: both uses below must see the same slices, which sampled ranges don't promise.
+    ranged = stored(df.repartitionByRange(n, *key_cols, *order_cols)
+                    .withColumn(part, F.spark_partition_id()), "slices")
     w_local = Window.partitionBy(part, *keys).orderBy(*order_cols)
     numbered = ranged.withColumn(local, F.row_number().over(w_local))
 

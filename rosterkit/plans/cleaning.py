@@ -111,17 +111,20 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None)
     return back.select("filepath", "row_in_file", "provider_npi", "tin", "reasons")
 
 
-PASSPHRASE_CONF = "spark.rosterkit.cipher.passphrase"
-SALT_CONF = "spark.rosterkit.cipher.salt"
+# Spark redacts settings whose names hold "secret" in logs and event logs.
+PASSPHRASE_CONF = "spark.rosterkit.cipher.secret.passphrase"
+SALT_CONF = "spark.rosterkit.cipher.secret.salt"
 
 
 def roster_key(spark: SparkSession) -> bytes:
-    """The column key: PBKDF2 of the passphrase and salt set in the session's
-    configuration, or a random key for this run when none is configured."""
-    phrase = spark.conf.get(PASSPHRASE_CONF, None)
-    if phrase:
-        return crypto.derive_key(phrase, spark.conf.get(SALT_CONF, "") or "")
-    return os.urandom(crypto.KEY_BYTES)
+    """The column key: PBKDF2 of the passphrase and salt set in the session's configuration.
+
+    Without them it fails: what an unknown key encrypts could never be read again.
+    """
+    phrase, salt = spark.conf.get(PASSPHRASE_CONF, None), spark.conf.get(SALT_CONF, None)
+    if not phrase or not salt:
+        raise ValueError(f"set {PASSPHRASE_CONF} and {SALT_CONF} to encrypt or decrypt columns")
+    return crypto.derive_key(phrase, salt)
 
 
 def encrypt_columns(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:

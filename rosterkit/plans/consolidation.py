@@ -5,11 +5,12 @@ Steps:
 
 1. load raw files not yet in the layout tables, fold their drifting header
    names onto layout columns, and append them to the matching layout;
+   rows of unknown layout and lines of unreadable files get tables of their own;
 2. route rows with missing or malformed identifiers to an error table;
 3. keep the newest row per key in each layout;
 4. extend the address master with new addresses;
 5. merge v5 and v6 professionals (per-column rules) and facilities;
-6. stack professionals and facilities as providers, derive billing rows and
+6. stack professionals and facilities of both versions as providers, derive billing rows and
    flag NPIs the public registry lacks;
 7. publish every table as Parquet and as a catalog table.
 
@@ -28,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions.addresses import CLAIM_REMIT, PRACTICE
-from rosterkit.functions.text import is_blank
+from rosterkit.functions.text import first_non_blank, is_blank
 from rosterkit.operators.addresses import attach_address_ids, extend_address_master
 from rosterkit.operators.entities import billing_rows, unify_entities
 from rosterkit.operators.merge import merge_versions
 from rosterkit.operators.ranking import newest_delivery
 from rosterkit.operators.shaping import identifier_rules, quarantine
-from rosterkit.operators.enrich import enrich_from_registry
+from rosterkit.operators.enrich import attach_request_metadata, enrich_from_registry
 from rosterkit.plans.entities import layout_addresses
 from rosterkit.plans.merging import (FACILITY_KEY, FACILITY_RULES, PROFESSIONAL_KEY, PROFESSIONAL_RULES,
                                      PROFESSIONAL_V5_KEY, facility_v5_view, facility_v6_view, professional_view)
@@ -70,7 +71,8 @@ FACILITY_FIELDS: Mapping[str, Sequence[str]] = {
     "facility_zip_code": ("facility_zip_code", "practice_zip_code", "zip_code", "zip"),
     "start_date": ("start_date", "effective_date"),
 }
-# A professional file with any of these names is a version-6 layout.
+LINEAGE = ("filename", "filepath", "time_folder", "master_profile")
+# A file whose name tells no version and whose header has any of these names is a version-6 layout.
 V6_MARKS = ("birthdate", "practice_tin", "network", "caqh")
 PARTNER_SEGMENT = r"(?:^|/)(TP[0-9]+)(?:/|$)"
 
@@ -94,10 +96,10 @@ def tag_new_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
 def conform_new_files(tagged: DataFrame, targets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Rows of new files (from :func:`tag_new_rows`) as rows of the four layout tables
     (absent columns NULL)."""
-    is_v6 = F.lit(False)
-    for mark in V6_MARKS:
-        is_v6 = is_v6 | F.array_contains("__names", mark)
     path = F.col("file_path")
+    marked = F.arrays_overlap("__names", F.array(*map(F.lit, V6_MARKS)))
+    named = F.regexp_extract(F.lower(F.substring_index(path, "/", -1)), r"_v([56])(?:[^0-9]|$)", 1)
+    is_v6 = F.when(named != "", named == "6").otherwise(marked)  # the file's name tells; else its header does
     lineage = [
         F.substring_index(path, "/", -1).alias("filename"), path.alias("filepath"),
         F.hash(path).alias("hc"), F.col("modtime"), stamp_from_path(path).alias("time_folder"),
@@ -109,8 +111,10 @@ def conform_new_files(tagged: DataFrame, targets: Mapping[str, DataFrame]) -> di
                                      ("facility_v5", "facility", FACILITY_FIELDS, False),
                                      ("facility_v6", "facility", FACILITY_FIELDS, True)):
         picked = tagged.where((F.col("layout") == kind) & (is_v6 if v6 else ~is_v6))
-        shaped = picked.select(*fold_fields(picked, fields), *lineage)
         target = targets[layout]
+        same = {f.name: (f.name,) for f in target.schema.fields if f.dataType.typeName() == "string"
+                and f.name not in LINEAGE}
+        shaped = picked.select(*fold_fields(picked, {**same, **fields}), *lineage)
         cols = []
         for f in target.schema.fields:
             cols.append(F.col(f.name).cast(f.dataType) if f.name in shaped.columns
@@ -145,8 +149,15 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
     extra = conform_new_files(spark.read.parquet(parsed_path), tables)
     staged = {name: df.unionByName(extra[name]) for name, df in tables.items()}
 
+    v6_tin = first_non_blank(F.col("tin"), F.col("practice_tin"))
+    staged["professional_v6"] = staged["professional_v6"].withColumn("tin", v6_tin)
+
     published = {}
     counts: dict[str, int] = {}
+    parsed = spark.read.parquet(parsed_path)
+    unknown = parsed.where(~F.col("layout").isin("professional", "facility")).drop("__names")
+    _publish(spark, unknown, out, "unknown_layout", catalog_prefix, counts)
+    _publish(spark, ing.rejected_lines(new_lines), out, "rejected_lines", catalog_prefix, counts)
     # 2. Errors, 3. dedup.
     errors = None
     clean = {}
@@ -185,7 +196,10 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
         out, "facility_merged", catalog_prefix, counts)
 
     # 6. Providers, billing, registry flags.
-    providers = unify_entities(dd["professional_v5"], dd["facility_v6"], master2)
+    professionals = newest_delivery(p5.unionByName(p6, allowMissingColumns=True), PROFESSIONAL_KEY)
+    facilities = newest_delivery(dd["facility_v5"].unionByName(dd["facility_v6"], allowMissingColumns=True), FACILITY_KEY)
+    providers = unify_entities(professionals, facilities, master2)
+    providers = attach_request_metadata(providers, read_table(spark, root, "roster_requests"))
     providers = enrich_from_registry(providers, read_table(spark, root, "provider_registry"), {},
                                      key="plbt_npi", found="in_registry", spread=("filename", "row_in_file"))
     published["providers"] = _publish(spark, providers, out, "providers", catalog_prefix, counts)

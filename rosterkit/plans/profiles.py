@@ -12,7 +12,7 @@ from rosterkit.operators.enrich import attach_request_metadata as attach_request
 from rosterkit.operators.enrich import enrich_from_registry as add_registry
 from rosterkit.operators.enrich import latest_requests
 from rosterkit.operators.sketches import approx_distinct_per_group, heavy_hitters
-from rosterkit.session import broadcast_if_small, read_table
+from rosterkit.session import read_table
 
 LAYOUTS = ("professional_v5", "professional_v6", "facility_v5", "facility_v6")
 
@@ -72,8 +72,8 @@ def files_without_successful_request(spark: SparkSession, root: str) -> DataFram
     """Loaded files whose latest submission did not succeed or is missing."""
     stacked = prof.stack_layouts(layout_tables(spark, root), {"filename": "filename"})
     files = stacked.groupBy("layout", "filename").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    latest = broadcast_if_small(latest_requests(read_table(spark, root, "roster_requests")).select(
-        "file_name", F.col("execution_status").alias("latest_status")))
+    latest = latest_requests(read_table(spark, root, "roster_requests")).select(
+        "file_name", F.col("execution_status").alias("latest_status"))
     joined = files.join(latest, files["filename"] == latest["file_name"], "left")
     return joined.where(~F.col("latest_status").eqNullSafe(F.lit("Succeeded"))).select(
         "layout", "filename", "rows", "latest_status")

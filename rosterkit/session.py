@@ -1,4 +1,4 @@
-"""Session-level helpers: table lookup, a shared scratch folder and size-checked broadcast."""
+"""Session-level helpers: tables, and a scratch folder that all executors share."""
 
 from __future__ import annotations
 
@@ -6,13 +6,11 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bytes a dimension may take (by the estimate below) and still be broadcast to every task.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-# Bytes assumed per text or binary value when sizing a broadcast.
-TEXT_VALUE_BYTES = 64
+_local_scratch: dict[str, str] = {}  # by application, for local sessions without a shared folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +23,7 @@ def scratch_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
     executor can reach.  Only a local-mode session without that setting gets a
-    fresh local folder, which is then registered as its checkpoint folder.
+    local folder, one for the whole application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -35,14 +33,26 @@ def scratch_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="rosterkit-")
+    app = spark.sparkContext.applicationId
+    if app not in _local_scratch:
+        _local_scratch[app] = tempfile.mkdtemp(prefix="rosterkit-")
+    return _local_scratch[app]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names; a store that can't be read raises."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where none was ever written."""
     try:
-        spark.conf.set("spark.checkpoint.dir", root)
-    except Exception:  # some deployments refuse core settings at runtime
-        pass
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+        return spark.read.parquet(path) if exists(spark, path) else None
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without any finished file
+            return None
+        raise
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -69,35 +79,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = os.path.join(scratch_root(spark), "checkpoints")
     sc.setCheckpointDir(path)
     return path
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A per-row size estimate from the schema: fixed widths, and a budget per text value."""
-    total = 16
-    for f in df.schema.fields:
-        name = f.dataType.typeName()
-        if name in ("string", "binary"):
-            total += TEXT_VALUE_BYTES
-        elif name in ("array", "map", "struct"):
-            total += 4 * TEXT_VALUE_BYTES
-        elif name == "decimal":
-            total += 16
-        else:
-            total += 8
-    return total
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
-                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it is small.
-
-    The bound is ``max_rows`` rows, by default as many as fit ``max_bytes`` at
-    :func:`estimated_row_bytes` per row.  The check runs
-    ``limit(bound + 1).count()``, which stops reading once the bound is
-    exceeded.  Larger sides stay plain, so Spark plans a shuffle join (adaptive
-    execution may still broadcast them if their runtime size is small).
-    """
-    bound = max_rows if max_rows is not None else max(1, max_bytes // estimated_row_bytes(df))
-    if df.limit(bound + 1).count() <= bound:
-        return F.broadcast(df)
-    return df

@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.session import exists, read_if_written
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace whatever ``path`` holds with ``df`` as Parquet."""
@@ -82,16 +84,10 @@ class VersionedTable:
         self.path = path
 
     def versions(self) -> list[int]:
-        try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except Exception:  # nothing written yet
-            return []
-        found = set()
-        for f in files:
-            m = re.search(r"/version=([0-9]+)/", f)
-            if m:
-                found.add(int(m.group(1)))
-        return sorted(found)
+        """Completely written versions: those with Spark's marker of a committed job."""
+        written = read_if_written(self.spark, self.path)
+        found = {int(m[1]) for f in (written.inputFiles() if written else ()) if (m := re.search(r"/version=([0-9]+)/", f))}
+        return sorted(v for v in found if exists(self.spark, os.path.join(self.path, f"version={v}", "_SUCCESS")))
 
     def current(self) -> int | None:
         v = self.versions()

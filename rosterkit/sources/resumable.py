@@ -22,21 +22,15 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.session import read_if_written
 from rosterkit.sources.ingest import FILE_KEY, ingest_lines
 
 BatchHook = Callable[[int, str], None]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written there yet
-        return None
-
-
 def committed_files(spark: SparkSession, target: str) -> DataFrame | None:
     """Commit records: file_path, modtime, batch_id."""
-    return _read_or_none(spark, os.path.join(target, "_commits"))
+    return read_if_written(spark, os.path.join(target, "_commits"))
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
@@ -46,7 +40,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
     records were only partly written from counting the files it did not
     record; those files are ingested again by the next run.
     """
-    data = _read_or_none(spark, os.path.join(target, "data"))
+    data = read_if_written(spark, os.path.join(target, "data"))
     commits = committed_files(spark, target)
     if data is None or commits is None:
         return None
@@ -71,7 +65,7 @@ def ingest_resumable(spark: SparkSession, lines: DataFrame, target: str, batches
     stage_path = os.path.join(target, "_staging", run)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in FILE_KEY]), F.lit(batches)).cast("int")
     pending.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(stage_path)
-    staged = _read_or_none(spark, stage_path)
+    staged = read_if_written(spark, stage_path)
     if staged is None:  # every file is already committed
         return read_ingested(spark, target)
     present = {int(m.group(1)) for f in staged.inputFiles() for m in [re.search(r"/bucket=([0-9]+)/", f)] if m}

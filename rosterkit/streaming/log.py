@@ -19,6 +19,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.session import exists, read_if_written
+
 from rosterkit.operators.ranking import latest_per_key
 
 
@@ -31,22 +33,17 @@ class UpsertLog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, "batches", f"batch={batch_id}"))
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:  # nothing written there yet
-            return None
-
     def read_all(self) -> DataFrame | None:
         """Every batch's rows with their ``batch`` number."""
-        return self._read(os.path.join(self.path, "batches"))
+        return read_if_written(self.spark, os.path.join(self.path, "batches"))
 
     def latest_snapshot(self) -> int | None:
-        snaps = self._read(os.path.join(self.path, "snapshots"))
+        snaps = read_if_written(self.spark, os.path.join(self.path, "snapshots"))
         if snaps is None:
             return None
         found = {int(m.group(1)) for f in snaps.inputFiles() for m in [re.search(r"/upto=([0-9]+)/", f)] if m}
-        return max(found) if found else None
+        done = [n for n in found if exists(self.spark, os.path.join(self.path, "snapshots", f"upto={n}", "_SUCCESS"))]
+        return max(done, default=None)
 
     def current(self) -> DataFrame | None:
         """Per key, the row of the highest batch (starting from the newest snapshot)."""

@@ -14,7 +14,7 @@ def test_consolidation_invariants(spark, odd, tmp_path):
     report = {r["table"]: r["rows"] for r in consolidate(spark, odd, out, catalog_prefix="odd_").collect()}
     expected = {"roster_errors", "professional_v5_dedup", "professional_v6_dedup", "facility_v5_dedup",
                 "facility_v6_dedup", "address_master", "professional_merged", "facility_merged", "providers",
-                "billing", "professional_addresses"}
+                "billing", "professional_addresses", "unknown_layout", "rejected_lines"}
     assert set(report) == expected
     for name, rows in report.items():
         assert spark.table(f"odd_{name}").count() == rows
@@ -28,8 +28,15 @@ def test_consolidation_invariants(spark, odd, tmp_path):
     assert p5.where(F.col("provider_npi").isNull() | (F.trim("provider_npi") == "")).count() == 0
 
     providers = spark.read.parquet(os.path.join(out, "providers"))
-    facilities = spark.read.parquet(os.path.join(out, "facility_v6_dedup"))
-    assert providers.count() == p5.count() + facilities.count()
+    for merged, npi in (("professional_merged", "provider_npi"), ("facility_merged", "practice_npi")):
+        rows = spark.read.parquet(os.path.join(out, merged)).select(F.col(npi).alias("plbt_npi"))
+        assert rows.join(providers, "plbt_npi", "left_anti").isEmpty()  # no merged provider is missing
+
+    v6 = spark.read.parquet(os.path.join(odd, "professional_v6.parquet"))
+    only_practice = v6.where("trim(coalesce(tin, '')) = '' and trim(practice_tin) <> '' and provider_npi rlike '^[0-9]{10}$'")
+    assert not only_practice.isEmpty()
+    wrong = errors.where("layout = 'professional_v6'").join(only_practice, ["filepath", "row_in_file"], "left_semi")
+    assert wrong.isEmpty()
 
     master = spark.read.parquet(os.path.join(out, "address_master"))
     assert master.count() == master.select("crosswalk_address").distinct().count()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterkit.functions import crypto
+from rosterkit.plans.cleaning import encrypt_columns
 
 # Test vector: passphrase, salt and IV, plaintext and ciphertext-with-tag.
 PASSPHRASE = "test_password"
@@ -57,3 +58,8 @@ def test_key_stays_out_of_plans(spark):
     enc = crypto.encrypt_columns(df, ["ssn"], key)
     plan = enc._jdf.queryExecution().toString()
     assert key.hex().upper() not in plan.upper()
+
+
+def test_encrypting_without_a_key_fails(spark, sf_tiny):
+    with pytest.raises(ValueError, match="secret"):
+        encrypt_columns(spark, sf_tiny)

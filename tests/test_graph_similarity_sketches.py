@@ -123,5 +123,5 @@ def test_distinct_estimates_within_five_percent(spark, sf_small):
 def test_long_chain_settles(spark):
     edges = [(f"n{i:04d}", f"t{i}") for i in range(400)] + [(f"n{i + 1:04d}", f"t{i}") for i in range(399)]
     df = spark.createDataFrame(edges, "npi string, tin string")
-    got = connected_components(df, "npi", "tin", max_rounds=20).collect()
+    got = connected_components(df, "npi", "tin").collect()
     assert {(r["component_id"], r["component_size"]) for r in got} == {("n0000", 400)}

@@ -12,6 +12,9 @@ import re
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from rosterkit.functions.text import split_delimited
+from rosterkit.plans.ingest import read_ingested, write_ingested
+from rosterkit.sinks.files import VersionedTable
 from rosterkit.functions.text import split_delimited, unique_names
 from rosterkit.sources import ingest as ing
 from rosterkit.sources.files import split_records
@@ -154,3 +157,32 @@ def test_names_stay_unique_when_numbering_collides(spark):
                                   "file_path string, modtime long, line_no int, line string")
     row = ing.ingest_lines(lines).first()
     assert row["fields"] == {"npi": "a", "npi1": "b", "npi1_3": "c"}
+
+
+def test_long_quoted_fields_split(spark):
+    """Made-up lines with a field of 100,000 characters, one of them full of doubled quotes."""
+    long, quotes = "a," * 50_000, 'q""' * 30_000
+    rows = spark.createDataFrame([(f'1,"{long}",2',), (f'1,"{quotes}",2',), ('1,"a""b,2',)], "line string")
+    got = [r[0] for r in rows.select(split_delimited(F.col("line"))).collect()]
+    assert got[0] == ["1", long, "2"] and got[1] == ["1", 'q"' * 30_000, "2"] and got[2] == ["1", "a", "2"]
+
+
+def test_two_deliveries_of_one_path_are_both_kept(spark, tmp_path):
+    """Made-up files: the second delivery of a path must not replace the first."""
+    rows = spark.createDataFrame([("f", 1, 1, "unknown", {"a": "x"}), ("f", 2, 1, "unknown", {"a": "y"})],
+                                 "file_path string, modtime long, row_in_file int, layout string, fields map<string,string>")
+    for modtime in (1, 2):
+        write_ingested(rows.where(F.col("modtime") == modtime), str(tmp_path / "out"))
+    assert read_ingested(spark, str(tmp_path / "out")).count() == 2
+
+
+def test_a_half_written_version_is_ignored(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.replace(spark.range(3))
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            str(tmp_path / "table" / "version=2"))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert table.read().count() == 3

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from rosterkit.operators.ranking import number_within
 from rosterkit.plans import bootstrap, cleaning, lookup, merging, profiles
 
 
@@ -35,16 +38,14 @@ def test_dedup_limits_before_the_shuffle(spark, sf_tiny):
     assert partial > plan.index("Exchange")
 
 
-def test_rank_spreads_a_hot_key(spark, sf_tiny):
-    plan = _plan(lookup.rank_within(spark, sf_tiny))
-    assert "rangepartitioning(provider_npi" in plan
-
-
-def test_numbering_reuses_its_shuffle(spark, sf_tiny):
-    from rosterkit.session import read_table
-
-    df = lookup.lookup_rank(read_table(spark, sf_tiny, "professional_v5"), read_table(spark, sf_tiny, "npi_lookup"))
-    df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final
-    assert final.count("rangepartitioning(") == 1
+def test_numbering_does_not_depend_on_a_reused_shuffle(spark):
+    """One key holds most rows, and a column outside key and order makes the two uses of the slices differ."""
+    rows = spark.range(60_000, numPartitions=7).selectExpr(
+        "if(id % 10 < 7, 0, id % 100) AS k", "xxhash64(id) AS o", "repeat('x', int(id % 50)) AS extra")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = number_within(rows, ["k"], ["o"], "n")
+        plain = rows.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("o")))
+        assert numbered.exceptAll(plain).isEmpty() and numbered.count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
