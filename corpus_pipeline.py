@@ -44,9 +44,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Token ids of every document: doc_id, lang, source, token_ids, n_tokens, and whether decoding gives the text back."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), "text")
-    decoded = bpe.decode(bpe.encode(rows, vocabulary), vocabulary)
-    return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                          (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"))
+    tokens = bpe.encode(rows, vocabulary, decoded="decoded")
+    return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+                         (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"))
 
 
 STAGES = [

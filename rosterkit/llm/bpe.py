@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -25,12 +26,13 @@ from tokenizers import Tokenizer
 
 from rosterkit.session import read_table
 
-CACHE_WORDS = 350_000
-ROWS_PER_STEP = 1000
+CACHE_WORDS = 150_000
+ROWS_PER_STEP = 500
 NO_MERGE = 1 << 40
 
 # Contractions, then letters, digits and other signs each with an optional leading space, then white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{l}{n}]+|\s+(?!\S)|\s+"
+# A null character ends a piece of text: it is a word of its own, and white space before it is at the end.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s\0{l}{n}]+|\s+(?![^\s\0])|\s+|\0"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -53,12 +55,10 @@ def decode_ids(ids: list[int], spelling: dict[int, bytes]) -> str:
     return b"".join(map(spelling.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def _by_word(found: list[tuple[np.ndarray, np.ndarray]], words: int) -> list[list[int]]:
-    """Gather (word, token) arrays, in the order of each word's tokens, into one list for each word."""
+def _by_word(found: list[tuple[np.ndarray, np.ndarray]], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bring (word, token) arrays into the order of words: all tokens, and how many each word has."""
     word, ids = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-    ids = ids[np.argsort(word, kind="stable")].tolist()
-    ends = np.cumsum(np.bincount(word, minlength=words)).tolist()
-    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=words)
 
 
 class Codec:
@@ -104,8 +104,11 @@ class Codec:
         self.seen: dict[str, bytes] = {}
         self.seen_before: dict[str, bytes] = {}
 
-    def merged(self, words: list[bytes]) -> list[list[int]]:
-        """Exact BPE of many words at once: each round applies every word's earliest merge, leftmost first."""
+    def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Exact BPE of many words at once: each round applies every word's earliest merge, leftmost first.
+
+        Returns the tokens of all words and the number of tokens of each.
+        """
         ids = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), list(map(len, words)))
         done = []
@@ -128,7 +131,7 @@ class Codec:
             ids, word = ids[~ended], word[~ended]
         return _by_word(done, len(words))
 
-    def proposed(self, words: list[bytes]) -> list[list[int]]:
+    def proposed(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest matches from the left, all words at once: each step reads one more byte of every word."""
         data = np.frombuffer(b"".join(words) + b"\0", np.uint8).astype(np.int64)
         ends = np.cumsum(list(map(len, words)))
@@ -157,51 +160,62 @@ class Codec:
         known[known] = self.pairs[at[known]] == pairs[known]
         if not known.all():
             new = np.unique(pairs[~known])
-            both = list(zip((new >> 20).tolist(), (new & 0xFFFFF).tolist()))
-            exact = self.merged([self.spelling[a] + self.spelling[b] for a, b in both])
-            fits = [ids == [a, b] for ids, (a, b) in zip(exact, both)]
+            exact, counts = self.merged([self.spelling[a] + self.spelling[b] for a, b in
+                                         zip((new >> 20).tolist(), (new & 0xFFFFF).tolist())])
+            first = np.cumsum(counts) - counts
+            second = np.minimum(first + 1, len(exact) - 1)
+            fits = (counts == 2) & (exact[first] << 20 | exact[second] == new)
             every = np.concatenate([self.pairs, new])
             order = np.argsort(every)
             self.pairs, self.pair_fits = every[order], np.concatenate([self.pair_fits, fits])[order]
             at = np.searchsorted(self.pairs, pairs)
         return self.pair_fits[at]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word (a word as the split pattern cuts it)."""
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words (as the split pattern cuts them), and the number of tokens of each."""
         if not words:
-            return []
-        out = self.proposed(words)
-        many = [i for i, ids in enumerate(out) if len(ids) > 1]
-        if many:
-            flat = np.fromiter((t for i in many for t in out[i]), np.int64)
-            sizes = np.array([len(out[i]) for i in many])
-            first = np.cumsum(sizes) - sizes
-            fits = np.ones(len(flat), bool)  # of a token with its left neighbour
-            inner = np.ones(len(flat), bool)
-            inner[first] = False
-            inner = np.flatnonzero(inner)
-            fits[inner] = self._judged(flat[inner - 1] << 20 | flat[inner])
-            failed = [many[k] for k in np.flatnonzero(~np.logical_and.reduceat(fits, first)).tolist()]
-            if failed:
-                for i, ids in zip(failed, self.merged([words[i] for i in failed])):
-                    out[i] = ids
-        return out
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        ids, counts = self.proposed(words)
+        word = np.repeat(np.arange(len(words)), counts)
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        wrong = ~self._judged(ids[inner] << 20 | ids[inner + 1])
+        failed = np.unique(word[inner[wrong]])
+        if len(failed):
+            exact, exact_counts = self.merged([words[i] for i in failed.tolist()])
+            right = np.ones(len(words), bool)
+            right[failed] = False
+            right = right[word]
+            return _by_word([(word[right], ids[right]), (np.repeat(failed, exact_counts), exact)], len(words))
+        return ids, counts
+
+    def _needs_library(self, piece: str) -> bool:
+        return "\0" in piece or bool(self.beyond_basic(piece))
 
     def _split(self, piece: str) -> list[str]:
-        if self.beyond_basic(piece):
+        if self._needs_library(piece):
             return [piece[a:b] for _, (a, b) in self.split_any(piece)]
         return self.split_basic(piece)
 
     def _learn(self, pieces: Iterable[str]) -> None:
         """Add the encodings of new pieces of text to those seen."""
-        missing = set(pieces) - self.seen.keys()
-        self.seen |= {p: self.seen_before[p] for p in missing & self.seen_before.keys()}
-        new = list(missing - self.seen.keys())
-        words = [self._split(p) for p in new]
-        distinct = list({w for ws in words for w in ws})
-        ids = dict(zip(distinct, self.encode_words([w.encode() for w in distinct])))
-        for piece, ws in zip(new, words):
-            self.seen[piece] = np.array([t for w in ws for t in ids[w]], np.int32).tobytes()
+        missing = [p for p in set(pieces) if p not in self.seen]
+        again = [p for p in missing if p in self.seen_before]
+        self.seen.update(zip(again, map(self.seen_before.__getitem__, again)))
+        new = [p for p in missing if p not in self.seen]
+        if not new:
+            return
+        new.sort(key=self._needs_library)
+        basic = bisect_left(new, True, key=self._needs_library)
+        words = self.split_basic("\0".join(new[:basic]) + "\0") if basic else []
+        last = [i for i, w in enumerate(words) if w == "\0"]  # the null character after each piece
+        for piece in new[basic:]:
+            words += self._split(piece)
+            last.append(len(words))
+            words.append("\0")
+        ids, counts = self.encode_words([w.encode() for w in words])
+        ends = (np.cumsum(counts)[last] * 4).tolist()
+        tokens = ids.astype(np.int32).tobytes()
+        self.seen.update(zip(new, [tokens[a:b - 4] for a, b in zip([0, *ends], ends)]))
 
     def _pieces(self, text: str) -> list[str]:
         """Cut a text without special tokens where a word surely starts."""
@@ -239,25 +253,44 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def encode(texts: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _encoded(codec: Codec, column: pa.Array) -> pa.ListArray:
+    """The token ids of each text of an Arrow column."""
+    found = codec.encode(column.to_pylist())
+    ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _decoded(spelling: dict[int, bytes], column: pa.ListArray) -> pa.Array:
+    """The text of each list of token ids of an Arrow column."""
+    return pa.array([decode_ids(row.values.to_pylist() if row.is_valid else [], spelling) for row in column], pa.string())
+
+
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that long texts don't fill the memory."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS_PER_STEP):
+            yield whole.slice(at, ROWS_PER_STEP)
+
+
+def encode(texts: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
     """Replace the column ``text`` by ``ids``, its token ids as an array; a NULL text gives an empty array.
 
-    All other columns stay; one already called ``ids`` is replaced.
+    With ``decoded``, a column of that name holds the text decoded from the ids, in the same pass.
+    All other columns stay; those already called ``ids`` or ``decoded`` are replaced.
     """
-    kept = [c for c in texts.columns if c not in (text, ids)]
+    kept = [c for c in texts.columns if c not in (text, ids, decoded)]
     schema = T.StructType([texts.schema[c] for c in kept] + [T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    if decoded:
+        schema = schema.add(decoded, T.StringType())
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)  # a file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_STEP):
-                batch = whole.slice(at, ROWS_PER_STEP)
-                found = codec.encode(batch.column(len(kept)).to_pylist())
-                ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
-                flat = pa.array(np.frombuffer(b"".join(found), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(kept)], pa.ListArray.from_arrays(pa.array(ends), flat)], names=schema.names)
+        for batch in _steps(batches):
+            found = _encoded(codec, batch.column(len(kept)))
+            added = [found, _decoded(codec.spelling, found)] if decoded else [found]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *added], names=schema.names)
 
     return texts.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`")).mapInArrow(run, schema)
 
@@ -270,12 +303,9 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling = spellings(shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_STEP):
-                batch = whole.slice(at, ROWS_PER_STEP)
-                found = [decode_ids(row.values.to_pylist() if row.is_valid else [], spelling)
-                         for row in batch.column(len(kept))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
+        for batch in _steps(batches):
+            found = _decoded(spelling, batch.column(len(kept)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=schema.names)
 
     return tokens.select(*[F.col(f"`{c}`") for c in (*kept, ids)]).mapInArrow(run, schema)
 
@@ -288,8 +318,8 @@ def token_digests(spark: SparkSession, root: str, vocabulary_path: str | None =
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = read_vocabulary(path)
-    tokens = encode(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
-    return decode(tokens, vocabulary).select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return encode(docs, vocabulary, decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

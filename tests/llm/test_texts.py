@@ -32,6 +32,16 @@ def test_token_columns(spark):
     vocabulary = bpe.read_vocabulary(VOCABULARY)
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
     assert [(r.token_ids, r.decoded) for r in rows] == [([64, 275], "a b"), ([], ""), ([], "")]
+    assert bpe.encode(docs, vocabulary, decoded="decoded").orderBy("doc_id").collect() == rows
+
+
+def test_texts_encoded_together_equal_the_library():
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(PIECES, k=rng.randrange(30))) for _ in range(3000)]
+    codec = bpe.Codec(bpe.read_vocabulary(VOCABULARY))
+    for at in range(0, len(texts), 500):
+        got = [np.frombuffer(ids, np.int32).tolist() for ids in codec.encode(texts[at:at + 500])]
+        assert got == [e.ids for e in LIBRARY.encode_batch(texts[at:at + 500], add_special_tokens=False)]
 
 
 def made_up(rng, syllables, n):
