@@ -25,7 +25,10 @@ TRACKED = ("specialty", "fk_practice_crosswalk_address", "tin_key", "end_date")
 
 
 def professional_facts(p5: DataFrame, p6: DataFrame) -> DataFrame:
-    """Both professional versions with the tracked attributes derived the same way."""
+    """Both professional versions with the tracked attributes derived the same way.
+
+    Rows whose NPI is NULL or blank belong to no known provider and are left out.
+    """
     def facts(df: DataFrame, tin_cols: list[str]) -> DataFrame:
         return df.select(
             "provider_npi", "master_profile", "time_folder", "modtime", "filepath", "row_in_file",
@@ -33,7 +36,8 @@ def professional_facts(p5: DataFrame, p6: DataFrame) -> DataFrame:
             crosswalk_key(*PRACTICE.parts()).alias("fk_practice_crosswalk_address"),
             tin_key(first_non_blank(*[F.col(c) for c in tin_cols])).alias("tin_key"),
             "end_date")
-    return facts(p5, ["tin"]).unionByName(facts(p6, ["tin", "practice_tin"]))
+    both = facts(p5, ["tin"]).unionByName(facts(p6, ["tin", "practice_tin"]))
+    return both.where(F.trim("provider_npi") != "")
 
 
 def attribute_history(facts: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def provider_history(spark: SparkSession, root: str) -> DataFrame:
 def tin_conflicts_by_npi(spark: SparkSession, root: str) -> DataFrame:
     """NPIs with more than one TIN key in one partner's deliveries, one row per key."""
     facts = professional_facts(read_table(spark, root, "professional_v5"), read_table(spark, root, "professional_v6"))
-    keyed = facts.where(F.col("provider_npi").isNotNull() & F.col("tin_key").isNotNull())
+    keyed = facts.where(F.col("tin_key").isNotNull())
     per_tin = keyed.groupBy(*HISTORY_KEY, "tin_key").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.min("time_folder").alias("first_time_folder"),
         F.max("time_folder").alias("last_time_folder"))
@@ -93,6 +97,7 @@ WITH facts AS (
           AS tin_key,
         end_date
     FROM professional_v5
+    WHERE TRIM(provider_npi) <> ''
     UNION ALL
     SELECT provider_npi, master_profile, time_folder, modtime, filepath, row_in_file,
         COALESCE(CASE WHEN TRIM(specialty) <> '' THEN specialty END,
@@ -105,6 +110,7 @@ WITH facts AS (
                                              '[^0-9]', '', 'g'), '^0+', ''), ''),
         end_date
     FROM professional_v6
+    WHERE TRIM(provider_npi) <> ''
 )
 """
 

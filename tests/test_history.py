@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rosterkit.plans.history import attribute_history, dropped_from_latest
+from rosterkit.plans.history import attribute_history, dropped_from_latest, professional_facts
 
 SCHEMA = ("provider_npi string, master_profile string, time_folder string, modtime long, filepath string, "
           "row_in_file int, specialty string, fk_practice_crosswalk_address string, tin_key string, end_date string")
@@ -46,3 +46,12 @@ def test_deactivated_in_deliveries(spark):
     import datetime as dt
     assert got == [("professional_v5", "1", "TP1", dt.date(2020, 2, 1), "9", 2, "20200301T000000000",
                     "20200301T000000000")]
+
+
+def test_rows_without_an_npi_belong_to_no_provider(spark):
+    kinds = "provider_npi string, tin string, practice_tin string, specialty string, speciality string, " \
+        "master_profile string, time_folder string, modtime long, filepath string, row_in_file int, end_date string, " \
+        "practice_address_line1 string, practice_address_line2 string, practice_city string, practice_state string, " \
+        "practice_zip_code string"
+    rows = spark.createDataFrame([(npi, *[None] * 15) for npi in ("1", None, "", "  ")], kinds)
+    assert [r.provider_npi for r in professional_facts(rows, rows).collect()] == ["1", "1"]
