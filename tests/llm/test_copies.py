@@ -88,3 +88,24 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
     got = found.select("doc_id", "first_word", "end_word", F.explode("found_in").alias("other")).collect()
     assert {r.doc_id for r in got} | {r.other for r in got} == set(range(0, 60, 3))
     assert all(100 <= r.first_word <= 104 and 156 <= r.end_word <= 160 for r in got)
+
+
+def made_up_words(seed):
+    rng = random.Random(seed)
+    return lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+
+
+def passage_rows(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {r.doc_id: r for r in passages.find_passages(docs).collect()}
+
+
+def test_passages_are_aligned_to_their_ends_and_measured_there(spark):
+    """Made-up texts: copies of 55 words with changes near both ends and in the middle, and one of 49 words unchanged."""
+    words = made_up_words(12)
+    passage, texts = words(55), []
+    for places in ((), (5, 20, 34, 49), (6, 13, 40, 48), (4, 11, 43, 50)):
+        texts.append(words(70) + [f"changed{i}" if i in places else w for i, w in enumerate(passage)] + words(70))
+    short = words(49)
+    found = passage_rows(spark, [*texts, words(70) + short + words(9), words(30) + short + words(70)])
+    assert {k: (r.first_word, r.end_word, r.equal_words) for k, r in found.items()} == dict.fromkeys((1, 2, 3), (70, 125, 51))
