@@ -9,7 +9,10 @@
    costing ``GAP_COST`` each.
 4. Each chain is aligned with its partner's words: between its runs, and up to ``REACH`` words
    beyond both ends, past changes that the equal words behind them outweigh.
-5. Aligned pieces next to each other in a document form a passage, whoever their partners are.
+5. A passage with changes may lie whole in a document that is the first holder of none of its
+   seeds.  So a chain and the next one of another partner form a pair, and where changed words
+   part the two, the document is aligned with the first one that has the same pair.
+6. Aligned pieces next to each other in a document form a passage, whoever their partners are.
 """
 
 from __future__ import annotations
@@ -161,7 +164,7 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
 
 
 RIGHT, LEFT, BETWEEN = range(3)
-STRETCHES = ["part", "windows", "window_words", "held", "held_words"]
+STRETCHES = ["part", "windows", "window_words", "held", "held_words", "pairs", "pair_words"]
 
 
 def _windows(doc: int, partner: int, chain: list[tuple[int, int, int]], length: int) -> Iterator[tuple]:
@@ -201,10 +204,27 @@ def _stretches(parts: int):
         order = np.lexsort((x, partner, doc))
         doc, x, partner, y = doc[order], x[order], partner[order], y[order]
         edge = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (partner[1:] != partner[:-1]), True])
-        windows, held = [], []
+        windows, held, pairs, near, current = [], [], [], [], None
+
+        def close() -> None:
+            near.sort()
+            for k, (_, end, there, one) in enumerate(near):
+                for j in range(k + 1, len(near)):
+                    start, two = near[j][0], near[j][3]
+                    if start >= end and one != two or start > end + REACH:
+                        break
+                else:
+                    continue
+                if start <= end + REACH:
+                    before, after = min(REACH, end), max(0, min(REACH, texts[current][1] - end))
+                    pairs.append((one, two, current, end, there, before, after, start > end + SEED_WORDS))
+            near.clear()
 
         for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
             name, other = int(doc[a]), int(partner[a])
+            if name != current:
+                close()
+                current = name
             if name == other:
                 cuts = np.flatnonzero(np.diff(x[a:b]) > 2 * REACH) + 1
                 for low, high in zip(x[a:b][np.r_[0, cuts]].tolist(), x[a:b][np.r_[cuts - 1, b - a - 1]].tolist()):
@@ -213,13 +233,16 @@ def _stretches(parts: int):
                 continue
             for chain in chains(x[a:b], y[a:b]):
                 windows += _windows(name, other, chain, texts[name][1])
+                near.append((chain[0][0], chain[-1][0] + chain[-1][2], chain[-1][1] + chain[-1][2], other))
+        close()
 
-        w, h = (np.array(rows, np.int64).reshape(-1, n) for rows, n in ((windows, 11), (held, 3)))
+        w, h, p = (np.array(rows, np.int64).reshape(-1, n) for rows, n in ((windows, 11), (held, 3), (pairs, 8)))
         begin = lambda names: np.array([texts[name][0] for name in names.tolist()], np.int64)
         sent = []
         for table, part, start, count, step in (
                 (w, w[:, 1] % parts, begin(w[:, 0]) + w[:, 6], w[:, 7], w[:, 10]),
-                (h, h[:, 0] % parts, begin(h[:, 0]) + h[:, 1], h[:, 2], 1)):
+                (h, h[:, 0] % parts, begin(h[:, 0]) + h[:, 1], h[:, 2], 1),
+                (p, (p[:, 0] + 31 * p[:, 1]) % parts, begin(p[:, 2]) + p[:, 3] - p[:, 5], p[:, 5] + p[:, 6], 1)):
             order = np.argsort(part, kind="stable")
             sent.append((table, start, count, step, order, np.searchsorted(part[order], np.arange(parts + 1))))
         for at in range(parts):
@@ -264,11 +287,11 @@ def aligned(words: np.ndarray, x: np.ndarray, nx: np.ndarray, x_step: np.ndarray
 
 
 def _align(parts: int):
-    """Align chains with their partners' words; deal by document."""
+    """Align chains with their partners' words, and pairs with the first document that has them; deal by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w, own, h, held = gathered(batches, (np.int64, np.uint16) * 2)
-        w, h = w.reshape(-1, 11), h.reshape(-1, 3)
-        words = np.concatenate([own, held, np.zeros(1, np.uint16)])
+        w, own, h, held, p, near = gathered(batches, (np.int64, np.uint16) * 3)
+        w, h, p = w.reshape(-1, 11), h.reshape(-1, 3), p.reshape(-1, 8)
+        words = np.concatenate([own, held, near, np.zeros(1, np.uint16)])
         pieces = []
         if len(w) and len(h):
             start = len(own) + np.cumsum(h[:, 2]) - h[:, 2]
@@ -285,6 +308,24 @@ def _align(parts: int):
             first = np.flatnonzero(w[:, 5] == RIGHT)
             inner = np.add.reduceat(np.where(w[:, 5] == BETWEEN, common, equal), first)
             pieces.append((w[first, 0], w[first, 2] - reach[first + 1], w[first, 3] + reach[first], w[first, 4] + inner, w[first, 1]))
+        if len(p):
+            middle = len(own) + len(held) + np.cumsum(p[:, 5] + p[:, 6]) - p[:, 6]
+            order = np.lexsort((p[:, 4], p[:, 1], p[:, 0]))
+            q = p[order]
+            group = np.empty(len(p), np.int64)  # the same two partners, left at about the same word of the first
+            group[order] = np.cumsum(np.r_[True, (q[1:, :2] != q[:-1, :2]).any(axis=1) | (np.diff(q[:, 4]) > SEED_WORDS)])
+            order = np.lexsort((p[:, 3], p[:, 2], group))
+            p, middle, group = p[order], middle[order], group[order]
+            first = np.searchsorted(group, group)
+            common = np.minimum(p[:, 4], p[first, 4])  # both texts hold the first partner's words up to here
+            back, back_there = p[:, 4] - common, p[first, 4] - common
+            use = (p[:, 7] > 0) & (p[:, 2] != p[first, 2]) & (back < p[:, 5]) & (back_there < p[first, 5])
+            p, first_p, back, back_there, x, y = (v[use] for v in (p, p[first], back, back_there, middle, middle[first]))
+            one = np.ones(len(p), np.int64)
+            right, more, _ = aligned(words, x - back, p[:, 6] + back, one, y - back_there, first_p[:, 6] + back_there, one)
+            left, equal, _ = aligned(words, x - back - 1, p[:, 5] - back, -one, y - back_there - 1, first_p[:, 5] - back_there, -one)
+            at = p[:, 3] - back
+            pieces.append((p[:, 2], at - left, at + right, more + equal, first_p[:, 2]))
         if pieces:
             doc, a, b, equal, other = map(np.concatenate, zip(*pieces))
             names, owner = np.unique(doc, return_inverse=True)

@@ -100,6 +100,19 @@ def passage_rows(spark, texts):
     return {r.doc_id: r for r in passages.find_passages(docs).collect()}
 
 
+def test_changed_passage_whose_sides_were_first_seen_in_other_documents(spark):
+    """Made-up texts: the last one has the 60 words of the one before it, the middle ones rewritten."""
+    words = made_up_words(11)
+    passage = words(60)
+    changed = passage[:24] + words(12) + passage[36:]
+    around = lambda part: words(80) + part + words(80)
+    for holders in ([passage[:24]], [passage[:30], passage[30:]]):
+        found = passage_rows(spark, [around(part) for part in (*holders, passage, changed)])
+        last = found[len(holders) + 1]
+        assert (last.first_word, last.end_word, last.equal_words) == (80, 140, 48)
+        assert len(holders) in last.found_in
+
+
 def test_passages_are_aligned_to_their_ends_and_measured_there(spark):
     """Made-up texts: copies of 55 words with changes near both ends and in the middle, and one of 49 words unchanged."""
     words = made_up_words(12)
