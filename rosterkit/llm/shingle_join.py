@@ -204,22 +204,25 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """Groups of documents connected by links of similarity 0.75 or more.
 
     Reads doc_id and text.  Returns a row for each of ``docs``: doc_id, text_code (hash of the text),
-    n_shingles and component_id, the smallest doc_id reachable by links.  A text without words (or NULL)
-    has no shingle and no link.  Rows with equal texts are linked; a row without an id takes part.
+    n_shingles, component_id, the smallest doc_id reachable by links, and first_code, the smallest text_code
+    with that doc_id in the group.  A text without words (or NULL) has no shingle, no link and no first_code.  Rows with equal texts are linked; a row without an id takes part.
     """
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_code"), "text")
     keyed = stored(texts.mapInArrow(_keyed, "doc_id long, text_code long, n_shingles long, node long"), "shingle-sets")
     nodes = keyed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")).alias("first_row"),
+        F.first("n_shingles").alias("size"))
     tokens = nodes.agg(F.sum("size")).first()[0] or 0
     components = linked_components(_node_links(docs.select("text"), tokens), "a", "b")
     named = stored(nodes.join(components, "node", "left").select(
-        "node", "first_id", F.coalesce("component", "node").alias("component")), "components")
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = named.join(smallest, "component").select("node", "component_id")
+        "node", "first_row", F.coalesce("component", "node").alias("component")), "components")
+    smallest = named.groupBy("component").agg(F.min("first_row").alias("first_row"))
+    found = named.select("node", "component").join(smallest, "component").select(
+        "node", F.col("first_row.doc_id").alias("component_id"), F.col("first_row.text_code").alias("first_code"))
     return keyed.join(found, "node", "left").select(
         "doc_id", "text_code", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "first_code")
 
 
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
@@ -228,12 +231,17 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest doc_id of each group of near copies, all columns kept.
+    """``docs`` with one row of each group of near copies, all columns kept.
 
-    Rows without an id stay; so do repeats of the row that stays.
+    The smallest doc_id stays (a row without an id only if none has one), and of its texts the one with the
+    smallest hash.  Texts without words belong to no group and stay.
     """
-    dropped = near_copies(docs).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_code").alias("dropped_code")).distinct()
-    same = (F.col("doc_id") == F.col("dropped_id")) & (
-        F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("dropped_code"))
-    return docs.join(dropped, same, "left_anti")
+    rows = near_copies(docs).where("first_code is not null").groupBy(
+        F.col("doc_id").alias("found_id"), F.col("text_code").alias("found_code")).agg(
+        F.count("*").alias("copies"),
+        F.first(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_code") == F.col("first_code"))).alias("stays"))
+    code = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (code == F.col("found_code"))
+    single = docs.join(rows.where("not stays or copies > 1"), same, "left_anti")
+    repeated = docs.join(rows.where("stays and copies > 1"), same).dropDuplicates(["found_id", "found_code"])
+    return single.unionAll(repeated.select(*(docs[c] for c in docs.columns)))

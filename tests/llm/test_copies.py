@@ -122,3 +122,15 @@ def test_passages_are_aligned_to_their_ends_and_measured_there(spark):
     short = words(49)
     found = passage_rows(spark, [*texts, words(70) + short + words(9), words(30) + short + words(70)])
     assert {k: (r.first_word, r.end_word, r.equal_words) for k, r in found.items()} == dict.fromkeys((1, 2, 3), (70, 125, 51))
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    """Made-up texts: groups whose rows have no id, share one, or repeat."""
+    words = made_up_words(13)
+    rows = []
+    for ids in ((None, None), (None, 7), (8, 8), (9, 9, 10)):
+        text = words(100)
+        rows += [(i, " ".join([*text, f"end{k}"])) for k, i in enumerate(ids)]
+    rows += [rows[-1], rows[4], rows[5], (11, ""), (11, ""), (None, None)]
+    kept = shingle_join.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["11", "11", "7", "8", "9", "None", "None"]
