@@ -10,6 +10,9 @@
 ``toxicity``           toxicity scores from compression lengths
 ``mixing``             mixes sources to target weights
 ``exact_copies``       finds equal texts and keeps one of each
+``lexical_search``     finds the documents that match query texts best
+``token_counts``       counts the tokens of whole texts with finite-state transducers
+``centroids``          groups embeddings around centroids
 
 Functions taking ``(spark, root)`` read the tables under ``root``; the others take DataFrames.
 """
