@@ -51,7 +51,8 @@ def role_crosswalk(role: AddressRole) -> Column:
     return F.when(~is_blank(F.col(role.line1)), crosswalk_key(*role.parts()))
 
 
-def _normal_part(c: Column) -> Column:
+def normal_part(c: Column) -> Column:
+    """Upper case, only letters, digits and single spaces."""
     text = F.regexp_replace(F.upper(F.coalesce(c, F.lit(""))), r"[^\p{L}\p{N} ]", "")
     return F.trim(F.regexp_replace(text, " +", " "))
 
@@ -63,9 +64,9 @@ def golden_id(line1: Column, line2: Column, city: Column, state: Column, zip_cod
     and spaces, its space runs collapsed and trimmed; the ZIP is then cut to
     five characters.
     """
-    zip5 = F.substring(_normal_part(zip_code), 1, 5)
-    text = F.concat_ws("|", _normal_part(line1), _normal_part(line2), _normal_part(city),
-                       _normal_part(state), zip5)
+    zip5 = F.substring(normal_part(zip_code), 1, 5)
+    text = F.concat_ws("|", normal_part(line1), normal_part(line2), normal_part(city),
+                       normal_part(state), zip5)
     return F.sha2(text, 256)
 
 

@@ -7,9 +7,12 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.functions.addresses import (AddressRole, crosswalk_key, golden_id, role_crosswalk,
+from rosterkit.functions.addresses import (AddressRole, crosswalk_key, golden_id, normal_part, role_crosswalk,
                                            tidy_part)
 from rosterkit.functions.text import is_blank
+from rosterkit.operators.graph import linked_components
+from rosterkit.operators.similarity import similar_text_pairs
+from rosterkit.session import stored
 
 MASTER_COLUMNS = ("crosswalk_address", "golden_address_id", "address_line1", "address_line2", "city",
                   "state", "zip_code", "legacy_ulid", "first_time_folder")
@@ -101,3 +104,45 @@ def new_address_counts(master: DataFrame, sources: Mapping[str, DataFrame]) -> D
              .select(F.lit(name).alias("source"), "new_addresses"))
         out = n if out is None else out.unionByName(n)
     return out
+
+
+def place_marks(line: Column) -> Column:
+    """The words of a street line that tell neighbours apart: those with a digit or of one character."""
+    words = F.split(normal_part(line), " ")
+    return F.array_join(F.filter(words, lambda w: w.rlike(r"\p{N}") | (F.length(w) == 1)), " ")
+
+
+def same_places(master: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """Golden IDs of one place, mapped to the one that stays: golden_address_id, surviving_id.
+
+    Two rows are one place if they share a golden ID, or if their 5-digit ZIP and their
+    :func:`place_marks` are equal and line 1 with the city is nearly the same text; also through other rows.
+    The ID first seen stays, of equally old ones the smallest.
+    """
+    part = lambda name: F.coalesce(F.col(name), F.lit(""))
+    zip5 = F.substring(part("zip_code"), 1, 5)
+    rows = stored(master.select(
+        "golden_address_id", "first_time_folder", zip5.alias("zip5"),
+        place_marks(F.concat_ws(" ", "address_line1", "address_line2")).alias("marks"),
+        normal_part(F.concat_ws(" ", "address_line1", "city", zip5)).alias("text")), "address-texts")
+    block = ["zip5", "marks"]
+    places = stored(rows.groupBy(*block, "text").agg(F.min("golden_address_id").alias("hub")), "address-places")
+    near = similar_text_pairs(places, "text", min_similarity, block)
+    for side in "ab":
+        near = near.join(places.select(*block, F.col("text").alias(f"text_{side}"), F.col("hub").alias(f"hub_{side}")),
+                         [*block, f"text_{side}"])
+    links = rows.join(places, [*block, "text"]).select("golden_address_id", "hub").union(near.select("hub_a", "hub_b"))
+    found = stored(linked_components(links, "golden_address_id", "hub"), "address-groups")
+    ids = rows.groupBy("golden_address_id").agg(F.min("first_time_folder").alias("first"))
+    first = (found.join(ids, F.col("node") == F.col("golden_address_id")).groupBy("component")
+             .agg(F.min(F.struct(F.col("first").isNull(), "first", "golden_address_id")).alias("kept")))
+    return found.join(first, "component").select(F.col("node").alias("golden_address_id"),
+                                                 F.col("kept.golden_address_id").alias("surviving_id"))
+
+
+def compact_master(master: DataFrame, places: DataFrame) -> DataFrame:
+    """The master with one golden ID for each place; ``retired_golden_address_id`` holds the old ID where it changed."""
+    old, new = F.col("golden_address_id"), F.coalesce("surviving_id", "golden_address_id")
+    joined = master.join(places, "golden_address_id", "left")
+    return joined.select(*[new.alias(c) if c == "golden_address_id" else F.col(c) for c in master.columns],
+                         F.when(old != new, old).alias("retired_golden_address_id"))

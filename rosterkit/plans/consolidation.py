@@ -5,7 +5,7 @@ Steps:
 
 1. load raw files not yet in the layout tables, fold their drifting header
    names onto layout columns, and append them to the matching layout;
-   rows of unknown layout and lines of unreadable files get tables of their own;
+   rows of unknown layout, and the list of files whose header can't be split, get tables of their own;
 2. route rows with missing or malformed identifiers to an error table;
 3. keep the newest row per key in each layout;
 4. extend the address master with new addresses;
@@ -89,7 +89,7 @@ def fold_fields(rows: DataFrame, fields: Mapping[str, Sequence[str]]) -> list:
 
 def tag_new_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Parsed rows of new files with their file's header names attached."""
-    names = headers.where(~F.col("fused")).select(*ing.FILE_KEY, F.col("names").alias("__names"))
+    names = headers.select(*ing.FILE_KEY, F.col("names").alias("__names"))
     return rows.join(names, list(ing.FILE_KEY))
 
 
@@ -157,7 +157,7 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
     parsed = spark.read.parquet(parsed_path)
     unknown = parsed.where(~F.col("layout").isin("professional", "facility")).drop("__names")
     _publish(spark, unknown, out, "unknown_layout", catalog_prefix, counts)
-    _publish(spark, ing.rejected_lines(new_lines), out, "rejected_lines", catalog_prefix, counts)
+    _publish(spark, ing.fused_headers(new_lines), out, "unsplit_headers", catalog_prefix, counts)
     # 2. Errors, 3. dedup.
     errors = None
     clean = {}

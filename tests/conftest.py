@@ -16,7 +16,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLES = ("professional_v5", "professional_v6", "facility_v5", "facility_v6", "roster_lines", "roster_requests",
+TABLES = ("address_master_raw", "roster_redeliveries", "redelivery_requests", "professional_v5", "professional_v6", "facility_v5", "facility_v6", "roster_lines", "roster_requests",
           "address_master", "provider_registry", "npi_lookup", "professional_bootstrap", "current_providers")
 
 

@@ -14,7 +14,7 @@ def test_consolidation_invariants(spark, odd, tmp_path):
     report = {r["table"]: r["rows"] for r in consolidate(spark, odd, out, catalog_prefix="odd_").collect()}
     expected = {"roster_errors", "professional_v5_dedup", "professional_v6_dedup", "facility_v5_dedup",
                 "facility_v6_dedup", "address_master", "professional_merged", "facility_merged", "providers",
-                "billing", "professional_addresses", "unknown_layout", "rejected_lines"}
+                "billing", "professional_addresses", "unknown_layout", "unsplit_headers"}
     assert set(report) == expected
     for name, rows in report.items():
         assert spark.table(f"odd_{name}").count() == rows

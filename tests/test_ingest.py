@@ -97,9 +97,10 @@ def _expected():
         raw = next(csv.reader(io.StringIO(lines[0].lstrip("\ufeff"))))
         plain_names = [_snake(r) for r in raw]
         names = _names(raw)
-        if len(plain_names) < 2:
-            continue  # a fused header: the file is reported, not loaded
-        if {"facility_name_dba", "facility_name"} & set(plain_names):
+        fused = len(plain_names) < 2  # its one name maps to the whole line
+        if fused:
+            layout = "unknown"
+        elif {"facility_name_dba", "facility_name"} & set(plain_names):
             layout = "facility"
         elif {"provider_npi", "npi"} & set(plain_names):
             layout = "professional"
@@ -108,7 +109,7 @@ def _expected():
         for no, line in enumerate(lines[1:], start=2):
             if line == "":
                 continue
-            vals = next(csv.reader(io.StringIO(line)))
+            vals = [line] if fused else next(csv.reader(io.StringIO(line)))
             fields = {n: (vals[i] if i < len(vals) and vals[i] != "" else None) for i, n in enumerate(names)}
             out.append((path, mtime, no - 1, layout, tuple(sorted(fields.items()))))
     return sorted(out, key=str)
