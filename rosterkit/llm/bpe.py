@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from rosterkit.session import read_table
 
 CACHE_WORDS = 150_000
 ROWS_PER_STEP = 500
+TOKENS_PER_STEP = 1 << 20  # that are decoded at once
 NO_MERGE = 1 << 40
 
 # Contractions, then letters, digits and other signs each with an optional leading space, then white space.
@@ -50,6 +52,14 @@ def spellings(definition: str) -> dict[int, bytes]:
         t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
 
+@lru_cache(maxsize=1)
+def spelling_table(definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """The spellings of all token ids end to end, and where each one starts (one more at the end)."""
+    known = spellings(definition)
+    every = [known.get(i, b"") for i in range(max(known) + 1)]
+    return np.frombuffer(b"".join(every), np.uint8), np.cumsum([0, *map(len, every)])
+
+
 def decode_ids(ids: list[int], spelling: dict[int, bytes]) -> str:
     """The text of a token sequence; bytes that aren't UTF-8 become U+FFFD."""
     return b"".join(map(spelling.__getitem__, ids)).decode("utf-8", "replace")
@@ -260,9 +270,26 @@ def _encoded(codec: Codec, column: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 
-def _decoded(spelling: dict[int, bytes], column: pa.ListArray) -> pa.Array:
-    """The text of each list of token ids of an Arrow column."""
-    return pa.array([decode_ids(row.values.to_pylist() if row.is_valid else [], spelling) for row in column], pa.string())
+def _decoded(table: tuple[np.ndarray, np.ndarray], column: pa.ListArray) -> pa.Array:
+    """The text of each list of token ids of an Arrow column; bytes that aren't UTF-8 become U+FFFD."""
+    spelled, starts = table
+    ids = column.flatten().to_numpy()
+    rows = np.r_[0, np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())]
+    ends = np.r_[0, np.cumsum(starts[ids + 1] - starts[ids])]
+    pieces = []
+    for low in range(0, len(ids), TOKENS_PER_STEP):
+        first = starts[ids[low:low + TOKENS_PER_STEP]]
+        edges = ends[low:low + len(first) + 1]
+        pieces.append(spelled[np.arange(edges[0], edges[-1]) + np.repeat(first - edges[:-1], np.diff(edges))].tobytes())
+    data, edges = b"".join(pieces), ends[rows]
+    try:
+        data.decode()
+        whole = not any(data[a] & 0xC0 == 0x80 for a in edges[:-1].tolist() if a < len(data))
+    except UnicodeDecodeError:
+        whole = False
+    if whole:
+        return pa.StringArray.from_buffers(len(column), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data))
+    return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], pa.string())
 
 
 def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +316,7 @@ def encode(texts: DataFrame, vocabulary: str, text: str = "text", ids: str = "to
         codec = _codec(shared.value)
         for batch in _steps(batches):
             found = _encoded(codec, batch.column(len(kept)))
-            added = [found, _decoded(codec.spelling, found)] if decoded else [found]
+            added = [found, _decoded(spelling_table(shared.value), found)] if decoded else [found]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *added], names=schema.names)
 
     return texts.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`")).mapInArrow(run, schema)
@@ -302,9 +329,8 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", text: str
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = spellings(shared.value)
         for batch in _steps(batches):
-            found = _decoded(spelling, batch.column(len(kept)))
+            found = _decoded(spelling_table(shared.value), batch.column(len(kept)))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=schema.names)
 
     return tokens.select(*[F.col(f"`{c}`") for c in (*kept, ids)]).mapInArrow(run, schema)
