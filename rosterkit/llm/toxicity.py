@@ -21,7 +21,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from rosterkit.session import read_table
 WINDOW_BYTES = 80
 DICTIONARY_BYTES = 16 << 10
 ROWS_PER_LABEL = 1500  # labelled rows that training reads
+LONGEST_SAMPLE = 1 << 16  # bytes of a text that training reads
 LEAST_MATCH = 6  # bytes; shorter matches are chance
 LEAST_SHARE = 0.01  # of toxic rows that hold a telling piece
 MOST_ODDS = 20  # times likelier in toxic than in ordinary rows, at least
@@ -139,14 +140,23 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return model
 
 
-def train_on(labelled: DataFrame, rows: int = ROWS_PER_LABEL) -> ToxicityModel:
-    """Train on at most ``rows`` texts of each label in ``labelled`` (doc_id, text, toxic)."""
-    known = labelled.where("toxic is not null and text is not null")
-    pick = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (known.select("doc_id", "toxic").withColumn("place", F.row_number().over(pick))
-              .where(F.col("place") <= rows).select("doc_id").distinct())  # at most 2 * rows
-    found = known.join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "text").collect()
-    return train([r["text"] for r in found], [int(r["toxic"]) for r in found])
+def train_on(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_LABEL, longest: int = LONGEST_SAMPLE) -> ToxicityModel:
+    """Train on the texts in ``docs`` (doc_id, text) of at most ``rows`` documents of each label in ``labels`` (doc_id, toxic).
+
+    The documents are drawn by ID before any text is read; texts of more than ``longest`` bytes are left out.
+    """
+    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    picked = None
+    for label, count in [tuple(r) for r in known.groupBy("toxic").count().orderBy("toxic").collect()]:
+        likely = known.where((F.col("toxic") == label) & (draw <= (1 << 30) * min(1.0, 4 * rows / count)))
+        least = likely.orderBy(draw, "doc_id").limit(rows)
+        picked = least if picked is None else picked.unionAll(least)
+    if picked is None:
+        return train([], [])
+    found = (docs.where(F.octet_length("text") <= longest).select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+             .orderBy(F.xxhash64("doc_id"), "text").collect())
+    return train([r["text"] for r in found], [r["toxic"] for r in found])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -174,5 +184,5 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, root, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train_on(docs.join(labels, "doc_id"))
+    model = train_on(docs, labels)
     return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
