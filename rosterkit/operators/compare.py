@@ -83,6 +83,25 @@ def diff_tables(expected: DataFrame, outcome: DataFrame, keys: Sequence[str] = (
     return j.select(*cols)
 
 
+def diff_mostly_equal(expected: DataFrame, outcome: DataFrame, keys: Sequence[str], groups: int = 4096) -> DataFrame:
+    """:func:`diff_tables` for large tables that hardly differ: only groups of keys that changed are shuffled.
+
+    Keys fall into ``groups`` by hash.  Row counts and checksums of each group, a few bytes each, tell which groups
+    are equal on both sides; their rows are labelled where they are, and only the others are joined.
+    """
+    _check_schemas(expected, outcome)
+    values = [c for c in expected.columns if c not in keys]
+    group = F.pmod(F.xxhash64(*keys), F.lit(groups))
+    row = F.xxhash64(*keys, *values).cast("decimal(38,0)")
+    sums = [df.groupBy(group.alias("group")).agg(F.struct(F.count("*"), F.sum(row)).alias(side))
+            for df, side in ((expected, "e"), (outcome, "o"))]
+    changed = [r["group"] for r in sums[0].join(sums[1], "group", "full_outer").where("not (e <=> o)").select("group").collect()]
+    differs = group.isin(changed) if changed else F.lit(False)
+    same = expected.where(~differs).select(F.lit(SAME).alias("diff"), *keys, *[
+        F.col(c).alias(f"{side}_{c}") for c in values for side in ("Expected", "Outcome")])
+    return same.unionByName(diff_tables(expected.where(differs), outcome.where(differs), keys))
+
+
 def diff_sparse(expected: DataFrame, outcome: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`diff_tables` showing only the values that differ."""
     return diff_tables(expected, outcome, keys, sparse=True)

@@ -10,7 +10,7 @@ Steps:
 3. keep the newest row per key in each layout;
 4. extend the address master with new addresses;
 5. merge v5 and v6 professionals (per-column rules) and facilities;
-6. stack professionals and facilities of both versions as providers, derive billing rows and
+6. build one provider table with every location delivered, derive billing rows and
    flag NPIs the public registry lacks;
 7. publish every table as Parquet and as a catalog table.
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rosterkit.functions.addresses import CLAIM_REMIT, PRACTICE
 from rosterkit.functions.text import first_non_blank, is_blank
 from rosterkit.operators.addresses import attach_address_ids, extend_address_master
-from rosterkit.operators.entities import billing_rows, unify_entities
+from rosterkit.operators.entities import billing_rows
 from rosterkit.operators.merge import merge_versions
 from rosterkit.operators.ranking import newest_delivery
 from rosterkit.operators.shaping import identifier_rules, quarantine
@@ -40,6 +40,7 @@ from rosterkit.plans.entities import layout_addresses
 from rosterkit.plans.merging import (FACILITY_KEY, FACILITY_RULES, PROFESSIONAL_KEY, PROFESSIONAL_RULES,
                                      PROFESSIONAL_V5_KEY, facility_v5_view, facility_v6_view, professional_view)
 from rosterkit.plans.profiles import LAYOUTS, npi_column
+from rosterkit.plans.providers import build_provider_master
 from rosterkit.session import fresh_path, read_table
 from rosterkit.sinks.tables import write_catalog_table
 from rosterkit.sources import ingest as ing
@@ -196,9 +197,7 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
         out, "facility_merged", catalog_prefix, counts)
 
     # 6. Providers, billing, registry flags.
-    professionals = newest_delivery(p5.unionByName(p6, allowMissingColumns=True), PROFESSIONAL_KEY)
-    facilities = newest_delivery(dd["facility_v5"].unionByName(dd["facility_v6"], allowMissingColumns=True), FACILITY_KEY)
-    providers = unify_entities(professionals, facilities, master2)
+    providers = build_provider_master(staged, master2, os.path.join(out, "_staged", "providers"))
     providers = attach_request_metadata(providers, read_table(spark, root, "roster_requests"))
     providers = enrich_from_registry(providers, read_table(spark, root, "provider_registry"), {},
                                      key="plbt_npi", found="in_registry", spread=("filename", "row_in_file"))

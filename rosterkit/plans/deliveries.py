@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterkit.operators.enrich import request_created
 from rosterkit.operators.joins import latest_before
 from rosterkit.plans.ingest import write_ingested
+from rosterkit.plans.profiles import layout_tables
 from rosterkit.session import fresh_path, read_table, stored
 from rosterkit.sources import versions
 from rosterkit.sources.ingest import FILE_KEY, UNKNOWN
@@ -63,6 +65,42 @@ def submission_at_delivery(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("request_id").isNotNull() & ~F.col("request_id").eqNullSafe(before)).alias("is_new_request"))
 
 
+def _week(day: Column) -> Column:
+    """The Monday on or before a day."""
+    return F.date_sub(F.next_day(day, "MON"), 7)
+
+
+def reconcile(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Submission records without a file and files without a record: kind, partner, week_start, file_name, one row each.
+
+    ``requests`` has file_name, trading_partner_id and request_create_datetime; ``files`` file_name, partner and stamp.
+    A record belongs to a file of exactly its name, whatever their partners and weeks.  Files count once per partner and week.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(request_created(F.col("request_create_datetime"))) / 86400).cast("int"))
+    records = requests.select("file_name", F.col("trading_partner_id").alias("partner"), _week(day).alias("week_start"))
+    found = files.select("file_name", "partner", _week(F.try_to_date(F.substring("stamp", 1, 8), "yyyyMMdd")).alias("week_start")).distinct()
+    parts = [rows.join(others.select("file_name"), "file_name", "left_anti").select(F.lit(kind).alias("kind"), "partner", "week_start", "file_name")
+             for kind, rows, others in (("record", records, found), ("file", found.where("file_name is not null"), records))]
+    return parts[0].unionByName(parts[1])
+
+
+def request_file_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per partner and week: submission records whose file never came, and delivered files that no record names.
+
+    ``target`` lists these records and files by name.
+    """
+    target = target or fresh_path(spark, "reconciliation")
+    part = F.split("file_path", "/")
+    files = read_table(spark, root, "roster_lines").select(*[
+        F.nullif(F.try_element_at(part, F.lit(-k)), F.lit("")).alias(name) for k, name in ((1, "file_name"), (2, "stamp"), (3, "partner"))]).distinct()
+    for df in layout_tables(spark, root).values():
+        files = files.unionByName(df.select(F.col("filename").alias("file_name"), F.col("time_folder").alias("stamp"),
+                                            F.col("master_profile").alias("partner")).distinct())
+    reconcile(read_table(spark, root, "roster_requests"), files).write.parquet(target)
+    return spark.read.parquet(target).groupBy("partner", "week_start").agg(
+        F.count_if(F.col("kind") == "record").alias("records_without_file"), F.count_if(F.col("kind") == "file").alias("files_without_record"))
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 SUBMISSION_AT_DELIVERY_SQL = """
