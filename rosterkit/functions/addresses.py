@@ -37,7 +37,7 @@ PRACTICE = AddressRole("practice", "practice_address_line1", "practice_address_l
                        "practice_city", "practice_state", "practice_zip_code")
 CLAIM_REMIT = AddressRole("claim_remit", "claim_remit_address_line1", None,
                           "claim_remit_city", "claim_remit_state", "claim_remit_zip_code")
-MAILING = AddressRole("mailing", "mailing_address_line1", None, "mailing_city", "mailing_state", "mailing_zip_code")
+MAILING = AddressRole("mailing", "mailing_address_line1", None, "mailing_address_city", "mailing_address_state", "mailing_address_zip_code")
 FACILITY = AddressRole("facility", "facility_address_line1", "facility_address_line2",
                        "facility_city", "facility_state", "facility_zip_code")
 

@@ -106,8 +106,8 @@ WITH stacked(npi, role, l1, l2, city, st, zip, time_folder) AS (
            facility_address_line2, facility_city, facility_state, facility_zip_code, time_folder FROM facility_v5
     UNION ALL SELECT practice_npi, 'facility', facility_address_line1, facility_address_line2, facility_city, facility_state,
            facility_zip_code, time_folder FROM facility_v6
-    UNION ALL SELECT practice_npi, 'mailing', {_first('mailing_address_line1', 'mailing_address_1')}, NULL, mailing_city,
-           mailing_state, mailing_zip_code, time_folder FROM facility_v5
+    UNION ALL SELECT practice_npi, 'mailing', {_first('mailing_address_line1', 'mailing_address_1')}, NULL, mailing_address_city,
+           mailing_address_state, mailing_address_zip_code, time_folder FROM facility_v5
 ), book AS (
     SELECT npi, role, {_CROSSWALK} AS crosswalk_address, min(time_folder) AS first_time_folder,
            max(time_folder) AS last_time_folder, count(*) AS row_count
