@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterkit.operators import gate
 from rosterkit.operators.enrich import request_created
 from rosterkit.operators.joins import latest_before
 from rosterkit.plans.ingest import write_ingested
-from rosterkit.plans.profiles import layout_tables
+from rosterkit.plans.profiles import LAYOUTS, layout_tables, npi_column
 from rosterkit.session import fresh_path, read_table, stored
 from rosterkit.sources import versions
 from rosterkit.sources.ingest import FILE_KEY, UNKNOWN
@@ -101,8 +102,58 @@ def request_file_reconciliation(spark: SparkSession, root: str, target: str | No
         F.count_if(F.col("kind") == "record").alias("records_without_file"), F.count_if(F.col("kind") == "file").alias("files_without_record"))
 
 
+def delivery_gate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every delivery with its verdict: accepted, or held because most of the partner's known providers are missing.
+
+    The rows go to ``<target>/rows/<layout>/verdict=accepted`` and ``verdict=held``, so that later jobs read the
+    accepted ones and a truncated roster waits for review.  ``<target>/verdicts`` holds the result itself.
+    """
+    target = target or fresh_path(spark, "delivery-gate")
+    tables = layout_tables(spark, root)
+    presence = stored(gate.delivered_npis({name: (df, npi_column(name)) for name, df in tables.items()}), "delivered-npis")
+    path = os.path.join(target, "verdicts")
+    gate.judge_deliveries(presence).write.parquet(path)
+    verdicts = spark.read.parquet(path)
+    for layout, df in tables.items():
+        found = verdicts.where(F.col("layout") == layout).select(
+            F.col("master_profile").alias("sender"), F.col("time_folder").alias("stamp"), "verdict")
+        same = (F.col("master_profile") == F.col("sender")) & F.col("time_folder").eqNullSafe(F.col("stamp"))
+        df.join(found, same).drop("sender", "stamp").write.partitionBy("verdict").parquet(os.path.join(target, "rows", layout))
+    return verdicts
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
+_DELIVERED = " UNION ALL ".join(
+    f"SELECT '{name}' AS layout, master_profile, time_folder, NULLIF(trim({npi_column(name)}), '') AS npi FROM {name}" for name in LAYOUTS)
+_SENDER = "layout, master_profile"
+
+DELIVERY_GATE_SQL = f"""
+WITH RECURSIVE presence AS (SELECT DISTINCT * FROM ({_DELIVERED})
+), deliveries AS (
+    SELECT {_SENDER}, time_folder, count(npi) AS npis, row_number() OVER (PARTITION BY {_SENDER} ORDER BY time_folder NULLS LAST) AS place
+    FROM presence GROUP BY {_SENDER}, time_folder
+), shared AS (
+    SELECT {_SENDER}, a.time_folder AS base, b.time_folder, count(*) AS kept
+    FROM presence a JOIN presence b USING ({_SENDER}, npi) WHERE a.time_folder < b.time_folder GROUP BY ALL
+), judged AS (
+    SELECT {_SENDER}, place, time_folder, npis, NULL::VARCHAR AS base, NULL::BIGINT AS base_npis, NULL::BIGINT AS kept
+    FROM deliveries WHERE place = 1
+    UNION ALL
+    SELECT d.layout, d.master_profile, d.place, d.time_folder, d.npis, n.base, n.base_npis,
+           CASE WHEN n.base IS NOT NULL THEN COALESCE(s.kept, 0) END
+    FROM (SELECT *, CASE WHEN 2 * kept < base_npis THEN base ELSE time_folder END AS next_base,
+                 CASE WHEN 2 * kept < base_npis THEN base_npis ELSE npis END AS next_npis FROM judged) j
+    JOIN deliveries d ON d.layout = j.layout AND d.master_profile = j.master_profile AND d.place = j.place + 1
+    CROSS JOIN LATERAL (SELECT CASE WHEN d.time_folder IS NOT NULL THEN j.next_base END AS base,
+                               CASE WHEN d.time_folder IS NOT NULL THEN j.next_npis END AS base_npis) n
+    LEFT JOIN shared s ON s.layout = d.layout AND s.master_profile = d.master_profile AND s.base = n.base AND s.time_folder = d.time_folder
+)
+SELECT {_SENDER}, time_folder, npis, base AS base_time_folder, base_npis, kept AS kept_npis,
+       CASE WHEN time_folder IS NULL OR 2 * kept < base_npis THEN 'held' ELSE 'accepted' END AS verdict
+FROM judged
+"""
+
 SUBMISSION_AT_DELIVERY_SQL = """
 WITH versions AS (SELECT DISTINCT file_path, modtime FROM roster_redeliveries),
 found AS (
