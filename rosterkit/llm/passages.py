@@ -3,7 +3,8 @@
 1. Every text gives seeds: hashes of ``SEED_WORDS`` words, of which the least in each window of
    ``SEED_WINDOW`` counts, so any shared run of words shares seeds.
 2. Equal seeds meet in one task.  Each occurrence is joined to the first document that holds
-   the seed and to no other, so a line that thousands of documents share costs one row each.
+   the seed and to the last one before its own, so a line that thousands of documents share costs
+   two rows each, and a changed copy meets its original though parts of it stood elsewhere before.
 3. Within a document, matches with the same partner that keep their order are chained: a
    Fenwick tree finds for each run of matches the best chain it can extend, words between runs
    costing ``GAP_COST`` each.
@@ -90,9 +91,9 @@ def _words_by_document(parts: int):
 
 
 def _matches(parts: int):
-    """Join each occurrence of a seed to the first document that holds it; deal the matches by document.
+    """Join each occurrence of a seed to two documents that hold it, the first and the one before; deal the matches by document.
 
-    The first holder of a seed that others hold too is matched with itself.
+    A document that others are joined to is matched with itself.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, places, codes = gathered(batches, (np.int64, np.int32, np.int32, np.uint64))
@@ -101,17 +102,22 @@ def _matches(parts: int):
         doc = np.repeat(ids, counts)
         order = np.lexsort((places, doc, codes))
         doc, places, codes = doc[order], places[order], codes[order]
-        first = np.maximum.accumulate(np.where(np.r_[True, codes[1:] != codes[:-1]], np.arange(len(codes)), 0))
-        other = doc != doc[first]
-        other[first[other]] = True
-        if other.any():
-            partner, there = doc[first][other], places[first][other]
-            doc, places = doc[other], places[other]
-            names, owner = np.unique(doc, return_inverse=True)
+        at = np.arange(len(codes))
+        fresh = np.r_[True, codes[1:] != codes[:-1]]
+        first = np.maximum.accumulate(np.where(fresh, at, 0))
+        own = np.maximum.accumulate(np.where(fresh | np.r_[True, doc[1:] != doc[:-1]], at, 0))  # the seed's first place in its document
+        later = np.flatnonzero(own != first)
+        before = own[own[later] - 1]
+        more = before != first[later]
+        one, two = np.r_[later, later[more]], np.r_[first[later], before[more]]
+        if len(one):
+            held = np.unique(two)
+            one, two = np.r_[one, held], np.r_[two, held]
+            names, owner = np.unique(doc[one], return_inverse=True)
             order = np.argsort(owner, kind="stable")
             part = (names % parts).astype(np.uint16)[owner[order]]
             yield packed_rows([(*row, b"", b"", b"") for row in dealt(
-                part, parts, owner[order], (names,), places[order], partner[order], there[order])], MATCHES)
+                part, parts, owner[order], (names,), places[one][order], doc[two][order], places[two][order])], MATCHES)
     return run
 
 

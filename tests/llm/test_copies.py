@@ -113,6 +113,25 @@ def test_changed_passage_whose_sides_were_first_seen_in_other_documents(spark):
         assert len(holders) in last.found_in
 
 
+def test_changed_passages_are_found_though_parts_of_them_stood_elsewhere(spark):
+    """Made-up texts: 3 to 12 hold 25 words each of a passage of 60, then two hold all of it, the second with 4 words changed."""
+    words = made_up_words(14)
+    rng = random.Random(14)
+    texts, last = [], []
+    for k in range(150):
+        passage = words(60)
+        for _ in range(3 + k % 10):
+            start = rng.randrange(36)
+            texts.append(words(40) + passage[start:start + 25] + words(40))
+        changed = [f"changed{k}" if i in places else w for places in [rng.sample(range(60), 4)] for i, w in enumerate(passage)]
+        texts += [words(50) + passage + words(50), words(50) + changed + words(50)]
+        last.append(len(texts) - 1)
+    found = passage_rows(spark, texts)
+    assert sum(i in found for i in last) >= 0.95 * len(last)
+    partial = set(range(len(texts))) - set(last) - {i - 1 for i in last}
+    assert not partial & set(found)
+
+
 def test_passages_are_aligned_to_their_ends_and_measured_there(spark):
     """Made-up texts: copies of 55 words with changes near both ends and in the middle, and one of 49 words unchanged."""
     words = made_up_words(12)
