@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,14 +46,21 @@ def directory(cell_bytes: dict[int, int], bits: int, capacity: int = BUCKET_BYTE
     return list(split(0, 0, filled))
 
 
-def _collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the copies within each batch: the largest id, how often that id occurs, and the number of rows."""
-    for batch in batches:
-        merged: dict[tuple, list] = {}
-        for bucket, code, text, doc in zip(*(c.to_pylist() for c in batch.columns)):
-            _add(merged, (bucket, code, text), doc, 1, 1)
-        if merged:
-            yield _rows([(*key, *found) for key, found in merged.items()], batch.schema.names)
+def _collapsed(starts: Broadcast, bits: int):
+    """Look up each row's bucket by its hash, and merge the copies within each batch.
+
+    Merged copies keep the largest id, how often that id occurs, and the number of rows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            buckets = np.searchsorted(starts.value, cells.astype(np.int64), "right") - 1
+            merged: dict[tuple, list] = {}
+            for bucket, code, text, doc in zip(buckets.tolist(), *(c.to_pylist() for c in batch.columns)):
+                _add(merged, (bucket, code, text), doc, 1, 1)
+            if merged:
+                yield _rows([(*key, *found) for key, found in merged.items()], ["bucket", *batch.schema.names])
+    return run
 
 
 def _add(merged: dict, key: tuple, doc: int | None, keepers: int, rows: int) -> None:
@@ -99,10 +107,9 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     cells = (rows.groupBy("code").agg(F.max(size).alias("size"))
              .groupBy(cell.alias("cell")).agg(F.sum("size").alias("size")).collect())  # about 16 for each bucket
     starts = directory({r["cell"]: r["size"] for r in cells}, bits)
-    owner = (np.searchsorted(starts, np.arange(1 << bits), "right") - 1).tolist()  # bucket of each cell
-    entries = rows.select(F.element_at(F.lit(owner), (cell + 1).cast("int")).alias("bucket"), "code", "text", "doc_id")
+    shared = spark.sparkContext.broadcast(np.array(starts, np.int64))  # at most 8 bytes for each cell
     path = fresh_path(spark, "text-index")
-    (entries.mapInArrow(_collapsed, "bucket int, code long, text string, doc_id long, keepers long, copies long")
+    (rows.mapInArrow(_collapsed(shared, bits), "bucket int, code long, text string, doc_id long, keepers long, copies long")
      .repartitionById(len(starts), F.col("bucket"))
      .mapInArrow(_owned, "text_sha256 string, keep_id long, keepers long, group_size long")
      .write.parquet(path))

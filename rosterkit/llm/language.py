@@ -127,7 +127,10 @@ def train_on(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> LanguageMode
     """Train on at most ``rows`` texts of each language in ``labelled`` (doc_id, text, lang)."""
     known = labelled.where("lang is not null and text is not null")
     pick = Window.partitionBy("lang").orderBy("pick", "doc_id")
-    picked = (known.select("doc_id", "lang", F.xxhash64("doc_id").alias("pick"))
+    ids = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("pick"))
+    # Of a large language only the ids with the least hashes, about four times the rows wanted, reach the ranking.
+    least = (F.lit(4.0 * rows) / F.count("*") - 0.5) * F.lit(2.0**64)
+    picked = (ids.join(F.broadcast(ids.groupBy("lang").agg(least.alias("least"))), "lang").where(F.col("pick") <= F.col("least"))
               .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= rows)
               .select("doc_id").distinct())  # bounded by rows and languages
     sample = known.join(F.broadcast(picked), "doc_id").select("text", "lang").orderBy(F.xxhash64("doc_id"), "text")

@@ -79,13 +79,13 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
              .select("r.*", "source_size", "target", "whole", "missing", "end"))
     out = ["doc_id", "source", "size", "source_size", "target"]
     in_end = F.coalesce(F.col("cell") == F.col("end.cell"), F.lit(False))
-    surely = found.where(~in_end).select(*out, (F.col("whole") + F.when(F.col("cell") < F.col("end.cell"), 1)
+    surely = found.where(~in_end).select(*out, (F.col("whole") + F.when((F.col("size") > 0) & (F.col("cell") < F.col("end.cell")), 1)
                                                 .otherwise(0)).alias("copies"))
     ordered = Window.partitionBy("source").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     upto = F.col("end.before") + F.sum("size").over(ordered)
     # The document that crosses the missing words is taken if that comes nearer to them.
     ends = found.where(in_end).withColumn("upto", upto).select(
-        *out, (F.col("whole") + F.when(F.col("upto") - F.col("size") / 2 <= F.col("missing"), 1).otherwise(0))
+        *out, (F.col("whole") + F.when((F.col("size") > 0) & (F.col("upto") - F.col("size") / 2 <= F.col("missing")), 1).otherwise(0))
         .alias("copies"))
     return surely.unionByName(ends)
 

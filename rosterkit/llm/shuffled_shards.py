@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterkit.session import fresh_path, read_table
 
@@ -63,7 +64,7 @@ def write_shards(rows: DataFrame, path: str, shards: int = SHARDS, seed: int = 1
     code = F.xxhash64(F.lit(seed), "doc_id", text)
     scattered = rows.select(F.pmod(code, F.lit(buckets)).cast("int").alias("bucket"),
                             F.xxhash64(F.lit(seed + 1), "doc_id", text).alias("row_code"), *kept)
-    schema = scattered.drop("row_code").schema.simpleString()[7:-1].replace("bucket:int", "bucket:int,place:bigint", 1)
+    schema = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("place", T.LongType()), *scattered.schema.fields[2:]])
     scattered = scattered.repartitionById(buckets, F.col("bucket"))
     scattered.mapInArrow(_shuffled(seed, 2), schema).write.parquet(path)
     written = spark.read.parquet(path)

@@ -23,14 +23,15 @@ def fair_targets(sizes, weights=(5, 2, 1), most=3):
 def test_mix_meets_its_targets_and_repeats(spark):
     rows = [(i, source, 1 + i * 7 % 90) for i in range(3000)
             for source in ["big" if i % 3 else ["a", "b", "c", None, "d"][i % 5]]] + [(9000, "tiny", 2), (9001, "none", 0),
-                                                                                    (9001, "none", None), (None, "a", 5)]
+                                                                                    (9001, "none", None), (None, "a", 5)] + [
+        (9100 + i, "tiny", 0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
     got = mixing.mix_sources(docs).collect()
     sizes = {}
     for _, s, n in rows:
         sizes[s] = sizes.get(s, 0) + (n or 0)
     want = fair_targets(sizes)
-    assert len(got) == len(rows) and all(0 <= r.copies <= 3 for r in got if r["size"])
+    assert len(got) == len(rows) and all(0 <= r.copies <= 3 for r in got)
     for source in sizes:
         own = [r for r in got if r.source == source]
         assert abs(own[0].target - want[source]) < 1e-6 * sum(sizes.values())
@@ -41,7 +42,7 @@ def test_mix_meets_its_targets_and_repeats(spark):
 
 def test_shards_are_even_gapless_and_shuffled(spark, tmp_path):
     rows = [(i, f"text {i % 7}", i) for i in range(1003)] + [(None, None, 1), (5, "text 5", 5)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, slot int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot int").withColumn("a, note: 1", F.col("slot"))
     got = shuffled_shards.write_shards(docs, str(tmp_path / "shards")).collect()
     slots = {}
     for r in got:
