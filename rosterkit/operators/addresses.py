@@ -67,43 +67,36 @@ def address_candidates(df: DataFrame, role: AddressRole, line1: Column | None =
     return staged.withColumn("crosswalk_address", crosswalk_key(*[F.col(n) for n in names]))
 
 
-def extend_address_master(master: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The master plus one row per crosswalk found in ``sources`` but not in the master.
+def new_addresses(master: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One master row per crosswalk found in ``sources`` but not in the master, and ``found_in``, the sources holding it.
 
     ``sources`` maps a name to :func:`address_candidates` output.  A new row has
     upper-cased trimmed parts (empty ones NULL), a content-derived golden ID,
-    no legacy ID and the smallest non-NULL stamp it was seen with.  Existing
-    rows, and their IDs, are unchanged.
+    no legacy ID and the smallest non-NULL stamp it was seen with.
     """
     cands = None
-    for df in sources.values():
+    for i, df in enumerate(sources.values()):
+        df = df.withColumn("source", F.lit(1 << i))  # one bit for each source
         cands = df if cands is None else cands.unionByName(df)
     names = ["address_line1", "address_line2", "city", "state", "zip_code"]
     found = cands.groupBy("crosswalk_address").agg(
         *[F.min(F.col(n)).alias(n) for n in names],
-        F.min("time_folder").alias("first_time_folder"))
-    known = master.select(F.col("crosswalk_address"))
-    new = found.join(known, "crosswalk_address", "left_anti")
-    new_rows = new.select(
+        F.min("time_folder").alias("first_time_folder"), F.bit_or("source").alias("source"))
+    new = found.join(master.select("crosswalk_address"), "crosswalk_address", "left_anti")
+    held = [F.when(F.col("source").bitwiseAND(1 << i) != 0, F.lit(name)) for i, name in enumerate(sources)]
+    return new.select(
         "crosswalk_address",
         golden_id(*[F.col(n) for n in names]).alias("golden_address_id"),
         *[tidy_part(F.col(n)).alias(n) for n in names],
         F.lit(None).cast("string").alias("legacy_ulid"),
         "first_time_folder",
+        F.array_compact(F.array(*held)).alias("found_in"),
     )
-    return master.select(*MASTER_COLUMNS).unionByName(new_rows)
-
-
-def new_address_counts(master: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per source: distinct crosswalks it holds that the master lacks."""
-    known = master.select("crosswalk_address")
-    out = None
-    for name, df in sources.items():
-        n = (df.select("crosswalk_address").distinct().join(known, "crosswalk_address", "left_anti")
-             .agg(F.count(F.lit(1)).cast("long").alias("new_addresses"))
-             .select(F.lit(name).alias("source"), "new_addresses"))
-        out = n if out is None else out.unionByName(n)
-    return out
+
+
+def extend_address_master(master: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The master, its rows and IDs unchanged, plus the :func:`new_addresses` of ``sources``."""
+    return master.select(*MASTER_COLUMNS).unionByName(new_addresses(master, sources).drop("found_in"))
 
 
 def place_marks(line: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Batch ``n`` writes the new values of the keys it changed to ``batches/batch=<n>``,
 replacing that folder if the batch is replayed after a restart.  The current
-table is, per key, the row from the highest batch.  Nothing is rewritten in
-place, so a batch costs only its own changed rows.
+table is, per key, the row from the highest batch, or the greatest row by
+``order`` where rows may arrive late.  Nothing is rewritten in place, so a
+batch costs only its own rows.
 
 A long-running stream calls :meth:`UpsertLog.compact` now and then: it writes
 the current table as ``snapshots/upto=<n>``, and readers then start from the
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 
 from rosterkit.session import exists, read_if_written
 
-from rosterkit.operators.ranking import latest_per_key
+from rosterkit.operators.ranking import latest_per_key, newest_first
 
 
 class UpsertLog:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.order = list(order)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, "batches", f"batch={batch_id}"))
@@ -46,7 +48,7 @@ class UpsertLog:
         return max(done, default=None)
 
     def current(self) -> DataFrame | None:
-        """Per key, the row of the highest batch (starting from the newest snapshot)."""
+        """Per key, the greatest row by ``order``, then batch (starting from the newest snapshot)."""
         upto = self.latest_snapshot()
         batches = self.read_all()
         if upto is not None:
@@ -61,7 +63,7 @@ class UpsertLog:
             rows = batches
         if rows is None:
             return None
-        return latest_per_key(rows, self.keys, [F.col("batch").desc()]).drop("batch")
+        return latest_per_key(rows, self.keys, newest_first([*self.order, "batch"])).drop("batch")
 
     def batches_since_snapshot(self) -> int:
         """Batches written after the newest snapshot (from the file listing only)."""

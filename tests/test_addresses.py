@@ -60,3 +60,15 @@ def test_extend_master_keeps_ids_and_adds_new(spark):
     assert new["golden_address_id"] == hashlib.sha256("2 B||C|S|12345".encode("utf-8")).hexdigest()
     assert (new["address_line1"], new["address_line2"], new["zip_code"]) == ("2 B.", None, "12345-6789")
     assert new["first_time_folder"] == "2019" and new["legacy_ulid"] is None
+
+
+def test_new_addresses_name_their_sources(spark):
+    from rosterkit.operators.addresses import MASTER_COLUMNS, new_addresses
+
+    master = spark.createDataFrame([("old",) * len(MASTER_COLUMNS)], ", ".join(f"{c} string" for c in MASTER_COLUMNS))
+    cols = ["address_line1", "address_line2", "city", "state", "zip_code", "time_folder", "crosswalk_address"]
+    # Made-up roster addresses.
+    rows = lambda *keys: spark.createDataFrame([("1 A", None, "c", "s", "z", "2020", k) for k in keys],
+                                               ", ".join(f"{c} string" for c in cols))
+    found = new_addresses(master, {"first": rows("x", "old", "x"), "second": rows("y", "x")})
+    assert {r["crosswalk_address"]: r["found_in"] for r in found.collect()} == {"x": ["first", "second"], "y": ["second"]}

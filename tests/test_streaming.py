@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from rosterkit.operators.ranking import newest_delivery
+from rosterkit.operators.ranking import DELIVERY_ORDER, newest_delivery
 from rosterkit.plans.merging import PROFESSIONAL_V5_KEY
 from rosterkit.sources.ingest import ingest_lines
 from rosterkit.streaming.jobs import (delivery_counts_stream, ingest_lines_stream, latest_per_key_stream,
@@ -61,11 +61,11 @@ def test_latest_per_key_stream_matches_batch(spark, sf_small, tmp_path):
     src = str(tmp_path / "src")
     _write_chunks(src, table, chunks[:3])
     schema = spark.read.parquet(path).schema
-    log = UpsertLog(spark, str(tmp_path / "table"), PROFESSIONAL_V5_KEY)
+    log = UpsertLog(spark, str(tmp_path / "table"), PROFESSIONAL_V5_KEY, DELIVERY_ORDER)
     ck = str(tmp_path / "ck")
-    latest_per_key_stream(table_stream(spark, src, schema), PROFESSIONAL_V5_KEY, log, ck)
+    latest_per_key_stream(table_stream(spark, src, schema), log, ck)
     _write_chunks(src, table, chunks[3:], start=3)
-    got = latest_per_key_stream(table_stream(spark, src, schema), PROFESSIONAL_V5_KEY, log, ck, compact_after=2)
+    got = latest_per_key_stream(table_stream(spark, src, schema), log, ck, compact_after=2)
     assert log.latest_snapshot() is not None
     want = newest_delivery(spark.read.parquet(path), PROFESSIONAL_V5_KEY)
     assert _same(got.select(*want.columns), want)
