@@ -2,10 +2,11 @@
 
 Every source gets a target in words.  Whole copies of the source come first; the words
 still missing are drawn as a sample without replacement in which longer documents are
-likelier: documents rank by random odds divided by their inclusion odds (which are
-proportional to their length), and the lowest ranks are taken until the missing words
-are reached.  The ranking needs no global sort: word sums over fixed rank cells show the
-one cell per source in which the sample ends, and only that cell is ordered.
+likelier: each has a chance in proportion to its length, such that the missing words are
+expected; documents rank by random odds divided by the odds of that chance, and the lowest
+ranks are taken until the missing words are reached.  The ranking needs no global sort:
+word sums over fixed rank cells show the one cell per source in which the sample ends, and
+only that cell is ordered.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterkit.session import fresh_path, read_table
+from rosterkit.session import fresh_path, read_table, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 RANK_CELLS = 4096
+BANDS = 8  # for each doubling of the size
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,6 +52,24 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
                             (most * F.col("source_size")).cast("double")).alias("target")))
 
 
+def inclusion_rates(bands: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``rate`` to ``targets``: a document of n words is drawn with the chance rate * n, at most 1.
+
+    The rate is such that the drawn words are expected to be the ``missing`` ones.  ``bands`` sums up the
+    documents of a source by size.  The longest ones may be sure to be drawn; trying every such set of bands,
+    from none on, the first rate that makes no other document surer than sure is the right one.
+    """
+    longer = Window.partitionBy("t.source").orderBy(F.col("band").desc())
+    before, onward = (longer.rowsBetween(Window.unboundedPreceding, -1),
+                      longer.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rate = F.try_divide(F.col("missing") - F.coalesce(F.sum("words").over(before), F.lit(0)), F.sum("squares").over(onward).cast("double"))
+    tried = (bands.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
+             .select("t.*", "band", "longest", rate.alias("rate")))
+    fits = (F.col("rate") * F.col("longest") <= 1) & (F.col("rate") >= 0)
+    return tried.groupBy(*targets.columns).agg(F.coalesce(
+        F.max_by("rate", F.when(fits, F.col("band"))), F.max("rate"), F.lit(0.0)).alias("rate"))
+
+
 def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     """How many copies of each document the mix takes.
 
@@ -62,13 +82,21 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")).write.parquet(path)
     rows = spark.read.parquet(path)  # texts are measured once
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
-    # An increasing function of odds(u) / odds(inclusion) with values in 0..1.
-    rows = rows.withColumn("rank", even / (even + (1 - even) * F.greatest("size", F.lit(1)) / F.lit(100.0)))
-    rows = rows.withColumn("cell", F.floor(F.col("rank") * RANK_CELLS).cast("int"))
-    cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))  # bounded for each source
-    targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")))
+    band = F.floor(F.log2(F.greatest("size", F.lit(1)).cast("double")) * BANDS)  # documents of about one size
+    bands = (rows.groupBy("source", band.alias("band"))  # bounded for each source
+             .agg(F.sum("size").alias("words"), F.max("size").alias("longest"),
+                  F.sum((F.col("size") * F.col("size")).cast("decimal(20,0)")).alias("squares")))  # exact, so that reruns agree
+    targets = source_targets(bands.groupBy("source").agg(F.sum("words").alias("source_size")))
     targets = (targets.withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
                .withColumn("missing", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")))
+    targets = stored(inclusion_rates(bands, targets), "mix-targets")  # a row for each source
+    known = (rows.alias("r").join(targets.select("source", "rate").alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
+             .select("r.*", F.least(F.col("rate") * F.col("size"), F.lit(1.0)).alias("chance")))
+    # An increasing function of odds(even) / odds(chance), from 0 for sure documents to 1 for those without a chance.
+    rank = even * (1 - F.col("chance")) / (even * (1 - F.col("chance")) + (1 - even) * F.col("chance"))
+    rows = known.withColumn("rank", rank).drop("chance")
+    rows = rows.withColumn("cell", F.least(F.floor(F.col("rank") * RANK_CELLS), F.lit(RANK_CELLS - 1)).cast("int"))
+    cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))  # bounded for each source
     by_rank = Window.partitionBy("source").orderBy("cell")
     last = (cells.withColumn("upto", F.sum("cell_size").over(by_rank)).alias("c")
             .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))

@@ -40,6 +40,18 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_longer_documents_are_drawn_in_proportion_to_their_length(spark):
+    rows = [(i, "a", 10 + 10 * (i % 2)) for i in range(8000)] + [(8000, "a", 9000)] + [(9000 + i, "b", 129) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    got = [r for r in mixing.mix_sources(docs).collect() if r.source == "a"]
+    missing = got[0].target - got[0].source_size  # beyond one whole copy; the long document is sure to be drawn
+    rate = (missing - 9000) / sum(n * n for _, s, n in rows if s == "a" and n < 9000)
+    assert [r.copies for r in got if r["size"] == 9000] == [2]
+    for n in (10, 20):
+        drawn = [r.copies - 1 for r in got if r["size"] == n]
+        assert abs(sum(drawn) / len(drawn) - rate * n) < 0.03
+
+
 def test_shards_are_even_gapless_and_shuffled(spark, tmp_path):
     rows = [(i, f"text {i % 7}", i) for i in range(1003)] + [(None, None, 1), (5, "text 5", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot int").withColumn("a, note: 1", F.col("slot"))
