@@ -13,6 +13,7 @@ from rosterkit.operators.enrich import enrich_from_registry as add_registry
 from rosterkit.operators.enrich import latest_requests
 from rosterkit.operators.sketches import approx_distinct_per_group, heavy_hitters
 from rosterkit.session import read_table
+from rosterkit.sources.files import lookup_table
 
 LAYOUTS = ("professional_v5", "professional_v6", "facility_v5", "facility_v6")
 
@@ -33,6 +34,36 @@ def key_profile(spark: SparkSession, root: str) -> DataFrame:
     return prof.key_profile(p5, ["provider_npi", "practice_address_line1", "master_profile"], "tin")
 
 
+# The census divisions of the United States and their states.
+CENSUS_DIVISIONS = {
+    "New England": "CT MA ME NH RI VT",
+    "Middle Atlantic": "NJ NY PA",
+    "East North Central": "IL IN MI OH WI",
+    "West North Central": "IA KS MN MO ND NE SD",
+    "South Atlantic": "DC DE FL GA MD NC SC VA WV",
+    "East South Central": "AL KY MS TN",
+    "West South Central": "AR LA OK TX",
+    "Mountain": "AZ CO ID MT NM NV UT WY",
+    "Pacific": "AK CA HI OR WA",
+}
+STATE_DIVISIONS = [(state, division) for division, states in CENSUS_DIVISIONS.items() for state in states.split()]
+
+
+def providers_by_census_division(spark: SparkSession, root: str) -> DataFrame:
+    """How far each partner's professional network reaches: roster rows and distinct NPIs per census division.
+
+    Practice states outside the list, or missing, count under a NULL division.
+    """
+    rows = None
+    for name in ("professional_v5", "professional_v6"):
+        df = read_table(spark, root, name).select("master_profile", F.nullif(F.trim("provider_npi"), F.lit("")).alias("npi"),
+                                                  F.upper(F.trim("practice_state")).alias("state"))
+        rows = df if rows is None else rows.unionByName(df)
+    divisions = lookup_table(spark, STATE_DIVISIONS, "state string, division string")
+    return (rows.join(F.broadcast(divisions), "state", "left").groupBy("division", "master_profile")
+            .agg(F.count(F.lit(1)).alias("roster_rows"), F.countDistinct("npi").alias("providers")))
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per layout and column: total rows and filled rows."""
     return prof.column_profile(layout_tables(spark, root))
@@ -221,3 +252,14 @@ SELECT p.filepath, p.row_in_file, p.provider_npi, r.npi IS NOT NULL AS registry_
        CASE WHEN r.npi IS NOT NULL THEN r.npi_deactivation_date IS NOT NULL END AS registry_deactivated
 FROM professional_v5 p LEFT JOIN provider_registry r ON p.provider_npi = r.npi
 """
+
+PROVIDERS_BY_DIVISION_SQL = f"""
+WITH divisions (state, division) AS (VALUES {", ".join(map(str, STATE_DIVISIONS))}),
+rows AS (
+    SELECT master_profile, provider_npi, practice_state FROM professional_v5
+    UNION ALL SELECT master_profile, provider_npi, practice_state FROM professional_v6
+)
+SELECT division, master_profile, COUNT(*) AS roster_rows, COUNT(DISTINCT NULLIF(TRIM(provider_npi), '')) AS providers
+FROM rows LEFT JOIN divisions ON state = UPPER(TRIM(practice_state))
+GROUP BY division, master_profile
+"""
