@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rosterkit.operators.graph import connected_components
-from rosterkit.operators.similarity import near_duplicate_pairs
+from rosterkit.operators.similarity import near_duplicate_pairs, text_similarities
 from rosterkit.operators.sketches import approx_distinct_per_group, heavy_hitters
 from rosterkit.plans.entities import practice_group_components
 from rosterkit.plans.profiles import approx_distinct_npis_per_partner, approx_top_npis
@@ -125,3 +126,19 @@ def test_long_chain_settles(spark):
     df = spark.createDataFrame(edges, "npi string, tin string")
     got = connected_components(df, "npi", "tin").collect()
     assert {(r["component_id"], r["component_size"]) for r in got} == {("n0000", 400)}
+
+
+def test_text_similarities_equal_those_of_sets():
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abé𝒳 ") for _ in range(rng.randint(0, 9)))
+    a, b = ([word() for _ in range(500)] for _ in range(2))
+    for n in (2, 3, 5):
+        grams = lambda t: {t[i:i + n] for i in range(len(t) - n + 1)}
+        want = [len(grams(x) & grams(y)) / max(1, len(grams(x) | grams(y))) for x, y in zip(a, b)]
+        assert list(text_similarities(pd.Series(a), pd.Series(b), n)) == want
+
+
+def test_near_duplicates_are_never_broadcast(spark):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("id"), F.concat(F.lit("100 OAK STREET "), "id").alias("text"))
+    pairs = near_duplicate_pairs(rows, "id", "text")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
