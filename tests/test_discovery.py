@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.operators.compare import diff_mostly_equal, diff_tables
 from rosterkit.operators.recognition import best_assignment
+from rosterkit.operators.rules import rule_exceptions
 from rosterkit.operators.running_profile import add_files, current_profile
 from rosterkit.plans.deliveries import reconcile
 from rosterkit.plans.discovery import TARGET_COLUMNS, match_columns_by_content
@@ -93,3 +94,14 @@ def test_records_and_files_are_matched_by_name(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted([
         ("record", "TP1", day("2019-12-30"), "gone.csv"), ("record", "TP1", day("2020-01-06"), "gone.csv"),
         ("record", "TP2", None, "gone2.csv"), ("file", "TP1", day("2020-01-06"), "b.csv"), ("file", None, None, "c.csv")], key=str)
+
+
+def test_rule_exceptions_shuffle_rows_and_expected_values(spark):
+    rows = spark.createDataFrame([(1, " 01000", "ma"), (2, "01000", "VT"), (3, "02000", "VT"), (4, None, "VT"), (5, "01000", " ")],
+                                 "id int, zip string, state string")
+    expected = spark.createDataFrame([("zip", "state", "01000", "MA")],
+                                     "determinant string, dependent string, value string, expected string")
+    found = rule_exceptions(rows, ["zip", "state"], expected, ["id"])
+    assert [tuple(r) for r in found.collect()] == [(2, "zip", "state", "01000", "VT", "MA")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rule_exceptions(rows, ["zip", "state"], expected.limit(0), ["id"]).isEmpty()
