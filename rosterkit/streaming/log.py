@@ -2,8 +2,8 @@
 
 Batch ``n`` writes the new values of the keys it changed to ``batches/batch=<n>``,
 replacing that folder if the batch is replayed after a restart.  The current
-table is, per key, the row from the highest batch, or the greatest row by
-``order`` where rows may arrive late.  Nothing is rewritten in place, so a
+table is, per key, the row from the highest batch, the greatest row by
+``order`` where rows may arrive late, or the sums of the columns ``totals``.  Nothing is rewritten in place, so a
 batch costs only its own rows.
 
 A long-running stream calls :meth:`UpsertLog.compact` now and then: it writes
@@ -26,11 +26,17 @@ from rosterkit.operators.ranking import latest_per_key, newest_first
 
 
 class UpsertLog:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = (),
+                 totals: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.order = list(order)
+        self.totals = list(totals)
+
+    def adding(self, *totals: str) -> UpsertLog:
+        """The same log, read as sums of the columns ``totals`` over all batches."""
+        return UpsertLog(self.spark, self.path, self.keys, totals=totals)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, "batches", f"batch={batch_id}"))
@@ -48,7 +54,7 @@ class UpsertLog:
         return max(done, default=None)
 
     def current(self) -> DataFrame | None:
-        """Per key, the greatest row by ``order``, then batch (starting from the newest snapshot)."""
+        """Per key, the sums of ``totals`` or the greatest row by ``order``, then batch (starting from the newest snapshot)."""
         upto = self.latest_snapshot()
         batches = self.read_all()
         if upto is not None:
@@ -63,6 +69,8 @@ class UpsertLog:
             rows = batches
         if rows is None:
             return None
+        if self.totals:
+            return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.totals])
         return latest_per_key(rows, self.keys, newest_first([*self.order, "batch"])).drop("batch")
 
     def batches_since_snapshot(self) -> int:

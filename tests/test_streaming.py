@@ -86,6 +86,17 @@ def test_delivery_counts_stream_matches_batch(spark, sf_small, tmp_path):
     assert _same(got.select(*want.columns), want)
 
 
+def test_delivery_counts_keep_no_state_and_add_up_snapshots(spark, tmp_path):
+    schema = "master_profile string, time_folder string, filepath string"
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    log = UpsertLog(spark, str(tmp_path / "files"), ["master_profile", "time_folder", "filepath"])
+    for rows in ([("A", None, "f"), ("A", None, "f"), ("A", "1", "g")], [("A", None, "f"), ("A", None, "h")], [("A", None, "f")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        got = delivery_counts_stream(table_stream(spark, src, spark.read.parquet(src).schema), log, ck, compact_after=2)
+    assert {tuple(r) for r in got.collect()} == {("A", None, 5, 2), ("A", "1", 1, 1)}
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_upsert_log_snapshots(spark, tmp_path):
     log = UpsertLog(spark, str(tmp_path / "log"), ["k"])
     schema = "k string, v int"
