@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterkit.operators.ranking import DELIVERY_ORDER, newest_delivery
 from rosterkit.plans.merging import PROFESSIONAL_V5_KEY
 from rosterkit.sources.ingest import ingest_lines
-from rosterkit.plans.streams import stream_latest_per_provider
+from rosterkit.plans.streams import stream_ingest_roster_lines, stream_latest_per_provider
 from rosterkit.streaming.jobs import (delivery_counts_stream, ingest_lines_stream, latest_per_key_stream,
                                      table_stream)
 from rosterkit.streaming.log import UpsertLog
@@ -99,10 +99,11 @@ def test_delivery_counts_keep_no_state_and_add_up_snapshots(spark, tmp_path):
 
 
 def test_small_files_share_a_batch(spark, sf_tiny, tmp_path):
-    for name in ("professional_v5",):
+    for name in ("professional_v5", "roster_lines"):
         spark.read.parquet(os.path.join(sf_tiny, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     stream_latest_per_provider(spark, str(tmp_path), str(tmp_path / "latest"))
-    for folder in ("latest/table/batches",):
+    stream_ingest_roster_lines(spark, str(tmp_path), str(tmp_path / "lines"))
+    for folder in ("latest/table/batches", "lines/out/rows"):
         assert len([f for f in os.listdir(tmp_path / folder) if f.startswith("batch=")]) == 1
 
 
