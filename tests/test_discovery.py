@@ -7,10 +7,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from rosterkit.operators import running_profile
 from rosterkit.operators.compare import diff_mostly_equal, diff_tables
 from rosterkit.operators.recognition import best_assignment
 from rosterkit.operators.rules import rule_exceptions
-from rosterkit.operators.running_profile import add_files, current_profile
+from rosterkit.operators.running_profile import add_files, current_profile, file_profiles
 from rosterkit.plans.deliveries import reconcile
 from rosterkit.plans.discovery import TARGET_COLUMNS, match_columns_by_content
 from rosterkit.sinks.clustered import clustered_lookup, lookup_costs, write_clustered
@@ -56,6 +57,22 @@ def test_profile_is_the_same_whether_files_come_together_or_one_by_one(spark, sf
     assert both and all(r.filled_rows == r.n and abs(r.distinct_values - r.kinds) <= 0.05 * r.kinds for r in both)
 
 
+def test_profiling_shuffles_rows_only(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("a.csv", 1, i % 90, "TP1", "x" * (i % 90 % 4)) for i in range(100)] + [("b.csv", 2, 1, "TP1", None)],
+                                 "filepath string, modtime long, row_in_file int, master_profile string, city string")
+    profiles = file_profiles("f", rows)
+    exchanges = [line for line in profiles._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
+    assert exchanges and not any("column_name" in line or "length" in line for line in exchanges)
+    found = []
+    for size in (10_000, 7):  # the second makes 13 parts of the first file
+        monkeypatch.setattr(running_profile, "PART_ROWS", size)
+        add_files(spark, "f", rows, str(tmp_path / str(size)))
+        found.append(sorted(map(tuple, current_profile(spark.read.parquet(str(tmp_path / str(size)))).collect())))
+    assert found[0] == found[1]
+    city = next(r for r in found[0] if r[2] == "city")
+    assert city[3:5] == (91, 67) and round(city[5]) == 3 and city[6:] == (2, 3)
+
+
 def test_lookups_in_a_clustered_table_open_few_files(spark, tmp_path):
     rng = random.Random(2)
     rows = [(f"{rng.randrange(800):04d}" if i % 10 else "9999", rng.choice([None, "", *map(str, range(300))]), i) for i in range(6000)]
