@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from rosterkit.session import stored
+
 # Python workers receive this module's functions by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,17 +43,21 @@ def value_marks(value: Column) -> Column:
 def mark_scores(samples: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
     """How telling each mark is for each target: kind, mark and scores (an array in the order of ``samples``).
 
-    ``samples`` maps a target to tables of one column with values known to belong there.
+    ``samples`` maps a target to tables of one column with values known to belong there.  Equal values are
+    counted first, so that each is taken apart once.
     """
-    rows = None
+    values = None
     for i, tables in enumerate(samples.values()):
         for table in tables:
-            part = table.select(F.lit(i).alias("target"), F.inline(value_marks(F.col(f"`{table.columns[0]}`"))))
-            rows = part if rows is None else rows.unionByName(part)
+            part = table.select(F.lit(i).alias("target"), F.col(f"`{table.columns[0]}`").cast("string").alias("value"))
+            values = part if values is None else values.unionByName(part)
+    counted = values.groupBy("target", "value").agg(F.count("*").alias("rows"))
+    marks = counted.select("target", "rows", F.inline(value_marks(F.col("value"))))
     targets = range(len(samples))
-    own = lambda i: F.sum(F.when(F.col("target") == i, F.col("weight")).otherwise(0.0))
-    totals = rows.groupBy("kind").agg(*[F.greatest(own(i), F.lit(1.0)).alias(f"total{i}") for i in targets])
-    shares = rows.groupBy("kind", "mark").agg(*[own(i).alias(f"n{i}") for i in targets]).join(F.broadcast(totals), "kind")
+    own = lambda i: F.sum(F.when(F.col("target") == i, F.col("rows") * F.col("weight")).otherwise(0.0))
+    sums = stored(marks.groupBy("kind", "mark").agg(*[own(i).alias(f"n{i}") for i in targets]), "mark-sums")
+    totals = sums.groupBy("kind").agg(*[F.greatest(F.sum(f"n{i}"), F.lit(1.0)).alias(f"total{i}") for i in targets])
+    shares = sums.join(F.broadcast(totals), "kind")
     shares = shares.select("kind", "mark", F.array(*[F.col(f"n{i}") / F.col(f"total{i}") for i in targets]).alias("shares"))
     usual = F.aggregate("shares", F.lit(0.0), lambda a, b: a + b) / len(samples)
     return shares.withColumn("usual", usual).select("kind", "mark", F.transform(

@@ -2,12 +2,13 @@
 
 import datetime
 import itertools
+import math
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from rosterkit.operators import running_profile
+from rosterkit.operators import recognition, running_profile
 from rosterkit.operators.compare import diff_mostly_equal, diff_tables
 from rosterkit.operators.recognition import best_assignment
 from rosterkit.operators.rules import rule_exceptions
@@ -30,6 +31,19 @@ def test_assignment_equals_the_best_of_all():
         assert abs(sum(scores[i, c] for i, c in enumerate(found) if c >= 0) - best) < 1e-9
 
 
+def test_equal_values_are_taken_apart_once(spark, monkeypatch):
+    names = spark.createDataFrame([("Ann Lee",)] * 3 + [("Bo",), (None,)], "first string")
+    cities = spark.createDataFrame([("Bo",)] * 2, "city string")
+    plans = []
+    monkeypatch.setattr(recognition, "stored", lambda df, label: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    scores = {(r.kind, r.mark): r.scores for r in recognition.mark_scores({"name": [names], "city": [cities]}).collect()}
+    assert plans and "Aggregate [target" in plans[0].split("Generate", 1)[1]
+    # "Bo" is one of the 4 name words by weight and both city words.
+    want = [math.log((share / 0.625 + 0.01) / 1.01) for share in (0.25, 1.0)]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(scores["word", "BO"], want))
+    assert set(scores) == {("word", "ANN"), ("word", "LEE"), ("word", "BO"), ("shape", "AAA AAA"), ("shape", "AA")}
+
+
 def test_columns_are_recognized_without_their_header(spark, sf_small, tmp_path):
     found = match_columns_by_content(spark, sf_small, str(tmp_path / "rows")).cache()
     long = (spark.read.parquet(f"{sf_small}/roster_lines.parquet").where("line_no > 1 and line <> ''")
