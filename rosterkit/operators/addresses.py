@@ -36,18 +36,27 @@ def attach_address_ids(df: DataFrame, master: DataFrame, roles: Sequence[Address
     The crosswalk key is NULL when the role's first line is blank; the golden ID
     comes from the master row with that crosswalk (left join: the row count
     never changes, the master being unique on its crosswalk).
+
+    Every role's join moves whole rows.  Rows without an address in a later
+    role, often most of them, take no part in that role's join; ``df`` is
+    evaluated once for either kind.
     """
     m = master.select("crosswalk_address", "golden_address_id")
     spread_cols = [F.col(c) for c in (spread or df.columns)]
     out = df
-    for role in roles:
+    for i, role in enumerate(roles):
         cw = f"fk_{role.name}_crosswalk_address"
         gid = f"fk_{role.name}_golden_address_id"
         join_key = f"__{role.name}_join_key"
-        out = out.withColumn(cw, role_crosswalk(role))
-        out = out.withColumn(join_key, spread_null_key(F.col(cw), *spread_cols))
-        mr = m.select(F.col("crosswalk_address").alias(join_key), F.col("golden_address_id").alias(gid))
-        out = out.join(mr, join_key, "left").drop(join_key)
+        has_address = role_crosswalk(role).isNotNull()
+        rows = out.where(has_address) if i else out
+        mr = m.select(F.col("crosswalk_address").alias(join_key), F.col("golden_address_id").alias("__found_id"))
+        joined = rows.withColumn(join_key, spread_null_key(role_crosswalk(role), *spread_cols)).join(mr, join_key, "left")
+        joined = joined.withColumns({cw: role_crosswalk(role), gid: F.col("__found_id")}).drop(join_key, "__found_id")
+        if i:
+            none = F.lit(None).cast("string")
+            joined = joined.unionByName(out.where(~has_address).withColumns({cw: none, gid: none}))
+        out = joined
     return out
 
 

@@ -21,6 +21,8 @@ the pad value.  ``lineage`` joins both file names for a match.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +34,23 @@ RULES = ("newest", "new_if_present", "new", "old")
 def merge_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], rules: Mapping[str, str], *,
                    time_col: str = "time_folder", lineage: tuple[str, str] | None = ("filename", "lineage_filename"),
                    lineage_sep: str = " ++ ", pad: Mapping[str, str | None] | None = None,
-                   matched_only: bool = False, distinct: bool = True) -> DataFrame:
+                   matched_only: bool = False, distinct: bool = True, unique_keys: bool = False) -> DataFrame:
     """Merge ``old`` and ``new`` on ``keys``.
 
     ``rules`` maps each output column (other than keys) to a rule name.  ``pad``
     maps a column to the value rows lacking it get (default NULL).  With
     ``matched_only`` only keys on both sides are returned.  Output columns:
     lineage (if any), keys, then ``rules`` in order.
+
+    Equal output rows are reduced to one if ``distinct``.  ``unique_keys`` promises
+    that no side repeats a key (NULL parts counting as equal): then only rows
+    with a NULL in their key can be equal, and only those are compared.
     """
+    if distinct and unique_keys:
+        whole = reduce(and_, [F.col(k).isNotNull() for k in keys])
+        options = dict(time_col=time_col, lineage=lineage, lineage_sep=lineage_sep, pad=pad, matched_only=matched_only)
+        merged = merge_versions(old.where(whole), new.where(whole), keys, rules, distinct=False, **options)
+        return merged.unionByName(merge_versions(old.where(~whole), new.where(~whole), keys, rules, **options))
     for c, r in rules.items():
         if r not in RULES:
             raise ValueError(f"unknown rule {r!r} for column {c}")

@@ -33,6 +33,7 @@ from rosterkit.functions.text import first_non_blank, is_blank
 from rosterkit.operators.addresses import attach_address_ids, extend_address_master
 from rosterkit.operators.entities import billing_rows
 from rosterkit.operators.merge import merge_versions
+from rosterkit.operators.providers import merged_providers
 from rosterkit.operators.ranking import newest_delivery
 from rosterkit.operators.shaping import identifier_rules, quarantine
 from rosterkit.operators.enrich import attach_request_metadata, enrich_from_registry
@@ -40,7 +41,7 @@ from rosterkit.plans.entities import layout_addresses
 from rosterkit.plans.merging import (FACILITY_KEY, FACILITY_RULES, PROFESSIONAL_KEY, PROFESSIONAL_RULES,
                                      PROFESSIONAL_V5_KEY, facility_v5_view, facility_v6_view, professional_view)
 from rosterkit.plans.profiles import LAYOUTS, npi_column
-from rosterkit.plans.providers import build_provider_master
+from rosterkit.plans.providers import provider_offers
 from rosterkit.session import fresh_path, read_table
 from rosterkit.sinks.tables import write_catalog_table
 from rosterkit.sources import ingest as ing
@@ -190,14 +191,14 @@ def consolidate(spark: SparkSession, root: str, out: str, catalog_prefix: str =
     p5 = newest_delivery(professional_view(dd["professional_v5"], False), PROFESSIONAL_KEY)
     p6 = newest_delivery(professional_view(dd["professional_v6"], True), PROFESSIONAL_KEY)
     published["professional_merged"] = _publish(
-        spark, merge_versions(p5, p6, PROFESSIONAL_KEY, PROFESSIONAL_RULES), out, "professional_merged",
-        catalog_prefix, counts)
+        spark, merge_versions(p5, p6, PROFESSIONAL_KEY, PROFESSIONAL_RULES, unique_keys=True), out,
+        "professional_merged", catalog_prefix, counts)
     published["facility_merged"] = _publish(
-        spark, merge_versions(dd["facility_v5"], dd["facility_v6"], FACILITY_KEY, FACILITY_RULES, pad={"network": ""}),
-        out, "facility_merged", catalog_prefix, counts)
+        spark, merge_versions(dd["facility_v5"], dd["facility_v6"], FACILITY_KEY, FACILITY_RULES, pad={"network": ""},
+                              unique_keys=True), out, "facility_merged", catalog_prefix, counts)
 
     # 6. Providers, billing, registry flags.
-    providers = build_provider_master(staged, master2, os.path.join(out, "_staged", "providers"))
+    providers = merged_providers(provider_offers(staged, master2, os.path.join(out, "_staged", "providers")))
     providers = attach_request_metadata(providers, read_table(spark, root, "roster_requests"))
     providers = enrich_from_registry(providers, read_table(spark, root, "provider_registry"), {},
                                      key="plbt_npi", found="in_registry", spread=("filename", "row_in_file"))

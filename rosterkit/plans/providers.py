@@ -22,10 +22,10 @@ MASTER_COLUMNS = ("provider_category", "plbt_npi", "fk_practice_golden_address_i
                   "practice_address_line2", "practice_city", "practice_state", "practice_zip_code", "end_date", "time_folder")
 
 
-def build_provider_master(tables: dict[str, DataFrame], master: DataFrame, target: str) -> DataFrame:
-    """Write one row per provider, location, partner and TIN from the four layout tables, and return them.
+def provider_offers(tables: dict[str, DataFrame], master: DataFrame, target: str) -> DataFrame:
+    """The newest row of each version per provider, location, partner and TIN, from the four layout tables.
 
-    Under ``target``: ``providers``; ``rejected``, the rows without an NPI; ``report``, how many rows of each layout were read,
+    Written under ``target``: ``rejected``, the rows without an NPI; ``report``, how many rows of each layout were read,
     kept, superseded and rejected.
     """
     spark = master.sparkSession
@@ -46,9 +46,15 @@ def build_provider_master(tables: dict[str, DataFrame], master: DataFrame, targe
     count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     report = used.join(rejected, "layout", "full_outer").select("layout", count("kept"), count("superseded"), count("rejected"))
     report.withColumn("read", F.col("kept") + F.col("superseded") + F.col("rejected")).write.parquet(os.path.join(target, "report"))
+    return offers
+
+
+def build_provider_master(tables: dict[str, DataFrame], master: DataFrame, target: str) -> DataFrame:
+    """Write one row per provider, location, partner and TIN to ``<target>/providers``, beside what
+    :func:`provider_offers` writes, and return them."""
     path = os.path.join(target, "providers")
-    providers.merged_providers(offers).write.parquet(path)
-    return spark.read.parquet(path)
+    providers.merged_providers(provider_offers(tables, master, target)).write.parquet(path)
+    return master.sparkSession.read.parquet(path)
 
 
 def provider_master(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from rosterkit.functions.addresses import PRACTICE, crosswalk_key, golden_id, role_crosswalk
-from rosterkit.operators.addresses import spread_null_key
+from rosterkit.functions.addresses import CLAIM_REMIT, PRACTICE, crosswalk_key, golden_id, role_crosswalk
+from rosterkit.operators.addresses import attach_address_ids, spread_null_key
 
 
 def test_crosswalk_and_golden_id(spark):
@@ -72,3 +72,23 @@ def test_new_addresses_name_their_sources(spark):
                                                ", ".join(f"{c} string" for c in cols))
     found = new_addresses(master, {"first": rows("x", "old", "x"), "second": rows("y", "x")})
     assert {r["crosswalk_address"]: r["found_in"] for r in found.collect()} == {"x": ["first", "second"], "y": ["second"]}
+
+
+def test_only_rows_with_a_remit_address_are_joined_for_it(spark):
+    # Made-up rows: both addresses, a blank or missing remit address, none at all, one repeated row.
+    cols = [c for role in (PRACTICE, CLAIM_REMIT) for c in (role.line1, role.city)]
+    parts = {c: F.lit(None).cast("string") for role in (PRACTICE, CLAIM_REMIT)
+             for c in (role.line2, role.state, role.zip_code) if c}
+    rows = spark.createDataFrame([(1, "1 a", "c", "2 b", "c"), (2, "1 a", "c", " ", "c"), (3, "1 A", "C", None, None),
+                                  (4, None, None, None, None), (5, None, None, "2 b", "c"), (5, None, None, "2 b", "c"),
+                                  (6, "9 z", "c", "9 z", "c")], "id int, " + ", ".join(f"{c} string" for c in cols))
+    keys = ["1 A||C||", "2 B||C||"]
+    master = spark.createDataFrame(list(zip(keys, "pr")), "crosswalk_address string, golden_address_id string")
+    got = attach_address_ids(rows.withColumns(parts), master, [PRACTICE, CLAIM_REMIT])
+    added = [f"fk_{role.name}_{c}" for role in (PRACTICE, CLAIM_REMIT) for c in ("crosswalk_address", "golden_address_id")]
+    assert got.columns[-4:] == added
+    (p, r), z = keys, "9 Z||C||"
+    assert sorted(map(tuple, got.select("id", *added).collect()), key=lambda row: row[0]) == [
+        (1, p, "p", r, "r"), (2, p, "p", None, None), (3, p, "p", None, None), (4, None, None, None, None),
+        (5, None, None, r, "r"), (5, None, None, r, "r"), (6, z, None, z, None)]
+    assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()  # of joined rows and those that need no join

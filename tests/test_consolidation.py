@@ -28,6 +28,7 @@ def test_consolidation_invariants(spark, odd, tmp_path):
     assert p5.where(F.col("provider_npi").isNull() | (F.trim("provider_npi") == "")).count() == 0
 
     providers = spark.read.parquet(os.path.join(out, "providers"))
+    assert not os.path.exists(os.path.join(out, "_staged", "providers", "providers"))  # written once, as published
     for merged, npi in (("professional_merged", "provider_npi"), ("facility_merged", "practice_npi")):
         rows = spark.read.parquet(os.path.join(out, merged)).select(F.col(npi).alias("plbt_npi"))
         assert rows.join(providers, "plbt_npi", "left_anti").isEmpty()  # no merged provider is missing

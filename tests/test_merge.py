@@ -40,3 +40,14 @@ def test_pad_for_columns_one_side_lacks(spark):
     n = spark.createDataFrame([("b", "2", "y", "n", "net")], SCHEMA + ", network string")
     got = {r["k"]: r["network"] for r in merge_versions(o, n, ["k"], {"network": "new"}, pad={"network": ""}).collect()}
     assert got == {"a": "", "b": "net"}
+
+
+def test_unique_keys_change_no_row(spark):
+    # Made-up rows; the one without a key is equal on both sides and stays once.
+    same = (None, "1", "x", "f")
+    o = spark.createDataFrame([same, ("a", "1", "x", "o"), ("b", "1", "x", "o")], SCHEMA)
+    n = spark.createDataFrame([same, ("a", "2", "y", "n"), ("c", "2", "y", "n")], SCHEMA)
+    rules = {"v": "newest", "time_folder": "newest"}
+    got = merge_versions(o, n, ["k"], rules, unique_keys=True)
+    assert sorted(map(str, got.collect())) == sorted(map(str, merge_versions(o, n, ["k"], rules).collect()))
+    assert got.count() == 4
